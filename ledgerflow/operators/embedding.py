@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.vectors import as_doubles, dot, norm
-from ledgerflow.operators.taxonomy import let
+from ledgerflow.operators.taxonomy import let, sql_string
 
 MAX_CATEGORY_VECTORS = 500
 DEFAULT_THRESHOLD = 0.3
@@ -42,11 +42,13 @@ class Prototypes:
         return Prototypes(tuple(rows))
 
     def literal(self) -> Column:
-        return F.array(*[
-            F.struct(F.lit(o).cast("int").alias("ordinal"), F.lit(c).alias("category"),
-                     F.array(*[F.lit(x) for x in v]).cast("array<double>").alias("vector"),
-                     F.lit(n).cast("double").alias("norm"))
-            for o, c, v, n in self.rows])
+        """All prototypes as one literal array, built from a single SQL literal."""
+        items = []
+        for o, c, v, n in self.rows:
+            vec = ", ".join(double_literal(x) for x in v)
+            items.append(f"named_struct('ordinal', {int(o)}, 'category', {sql_string(c)}, "
+                         f"'vector', CAST(array({vec}) AS ARRAY<DOUBLE>), 'norm', {double_literal(n)})")
+        return F.expr(f"array({', '.join(items)})")
 
     def similarities(self, vector: Column) -> Column:
         """array<struct<ordinal, category, similarity>> for one text vector."""
@@ -60,6 +62,13 @@ class Prototypes:
         return let(as_doubles(vector), score)
 
 
+def double_literal(x: float) -> str:
+    """A SQL double literal of exactly ``x`` (NaN and infinities included)."""
+    if math.isfinite(x):
+        return repr(float(x)) + "D"
+    return f"CAST('{'NaN' if math.isnan(x) else ('Infinity' if x > 0 else '-Infinity')}' AS DOUBLE)"
+
+
 def ranked(sims: Column) -> Column:
     """Similarities sorted best first, ties to the lower ordinal."""
     keyed = F.transform(sims, lambda s: F.struct((-s["similarity"]).alias("k"),

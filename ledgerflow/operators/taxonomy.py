@@ -51,18 +51,21 @@ class Taxonomy:
     # -- expressions ---------------------------------------------------------
 
     def literal(self) -> Column:
-        """The taxonomy as one literal array<struct<ordinal, category, keywords>>."""
-        return F.array(*[
-            F.struct(F.lit(c.ordinal).cast("int").alias("ordinal"),
-                     F.lit(c.name).alias("category"),
-                     F.array(*[F.lit(k) for k in c.keywords]).cast("array<string>")
-                      .alias("keywords"))
-            for c in self.categories]).cast(
-                "array<struct<ordinal:int,category:string,keywords:array<string>>>")
+        """The taxonomy as one literal array<struct<ordinal, category, keywords>>.
+
+        Built from a single SQL literal so that planning costs one call
+        however many categories and keywords there are.
+        """
+        items = []
+        for c in self.categories:
+            kws = ", ".join(sql_string(k) for k in c.keywords)
+            items.append(f"named_struct('ordinal', {int(c.ordinal)}, 'category', "
+                         f"{sql_string(c.name)}, 'keywords', CAST(array({kws}) AS ARRAY<STRING>))")
+        return F.expr(f"array({', '.join(items)})")
 
     def _scores_of(self, t: Column) -> Column:
         return F.transform(self.literal(), lambda c: F.size(
-            F.filter(c["keywords"], lambda k: F.instr(t, k) > 0)).cast("int"))
+            F.filter(c["keywords"], lambda k: t.contains(k))).cast("int"))
 
     def _labels_of(self, scores: Column) -> Column:
         top = F.array_max(scores)
@@ -96,6 +99,11 @@ class Taxonomy:
             F.element_at(scores, i + 1).alias("score")))
 
 
+def sql_string(value: str) -> str:
+    """A SQL string literal holding exactly ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
     return F.element_at(F.transform(F.array(value), body), 1)

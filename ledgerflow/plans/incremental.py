@@ -118,9 +118,15 @@ class IncrementalWarehouse:
     def load(self, silver: DataFrame, taxonomy: Taxonomy, load_id: str) -> dict[str, DataFrame]:
         """Insert new keys into every table: dimensions, then fact, then bridge.
 
-        Colliding dimension keys and repeated transaction ids keep the stored
-        row.  Fact rejects are written apart.  Returns the inserted rows.
+        The load's Silver rows are persisted once (``silver/load_id=<id>``) and
+        read back, so the six table plans share one validated input instead of
+        re-deriving it.  Colliding dimension keys and repeated transaction ids
+        keep the stored row.  Fact rejects are written apart.  Returns the
+        inserted rows.
         """
+        silver_path = os.path.join(self.out_dir, "silver", f"load_id={load_id}")
+        write_parquet(silver, silver_path, schemas.SILVER_TXN)
+        silver = silver.sparkSession.read.schema(schemas.SILVER_TXN).parquet(silver_path)
         gold = star.build_star_schema(silver, taxonomy)
         inserted = {}
         for name, df in gold.items():

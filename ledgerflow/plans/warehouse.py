@@ -72,18 +72,22 @@ def count_rows(spark: SparkSession, paths: list[tuple[str, str]]) -> DataFrame:
 # -- verification -------------------------------------------------------------
 
 def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per broken rule: duplicate or null keys, orphaned references."""
-    spark = next(iter(tables.values())).sparkSession
+    """One row per broken rule: null or repeated keys, orphaned references.
+
+    Per table, one aggregation over its key groups counts both null keys and
+    repeated keys; each reference is one anti join of distinct child keys.
+    """
     checks = []
     for name, keys in PRIMARY_KEYS.items():
-        df = tables[name]
-        nulls = df.where(F.greatest(*[F.col(k).isNull() for k in keys])
-                         if len(keys) > 1 else F.col(keys[0]).isNull())
-        checks.append(nulls.agg(F.count(F.lit(1)).alias("n"))
-                      .select(F.lit(name).alias("table_name"), F.lit("null_key").alias("rule"), "n"))
-        dups = df.groupBy(*keys).count().where(F.col("count") > 1)
-        checks.append(dups.agg(F.count(F.lit(1)).alias("n"))
-                      .select(F.lit(name).alias("table_name"), F.lit("duplicate_key").alias("rule"), "n"))
+        any_null = F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 \
+            else F.col(keys[0]).isNull()
+        groups = tables[name].groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        stats = groups.agg(F.sum(F.when(any_null, F.col("_n")).otherwise(0)).alias("null_key"),
+                           F.count(F.when(F.col("_n") > 1, 1)).alias("duplicate_key"))
+        checks.append(stats.select(F.lit(name).alias("table_name"), F.inline(F.array(
+            F.struct(F.lit("null_key").alias("rule"), F.col("null_key").cast("bigint").alias("n")),
+            F.struct(F.lit("duplicate_key").alias("rule"),
+                     F.col("duplicate_key").cast("bigint").alias("n"))))))
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         orphans = (tables[child].select(F.col(ccol).alias("_k")).distinct()
                    .join(tables[parent].select(F.col(pcol).alias("_k")), "_k", "left_anti"))
@@ -93,7 +97,6 @@ def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     out = checks[0]
     for c in checks[1:]:
         out = out.unionByName(c)
-    del spark
     return out.where(F.col("n") > 0)
 
 
@@ -291,8 +294,16 @@ def key_collision_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_facts(fact: DataFrame, users: DataFrame) -> DataFrame:
+    """Facts whose payer is missing from the payer dimension.
+
+    Orphan payer ids are found on distinct ids first (a hot payer collapses
+    to one row before any shuffle); facts are then kept by a semi join with
+    that set, which adaptive execution broadcasts when it is small.
+    """
+    missing = (fact.select("user_id").distinct()
+                   .join(users.select("user_id"), "user_id", "left_anti"))
     return (fact.select("transaction_id", "user_id")
-                .join(users.select("user_id"), "user_id", "left_anti")
+                .join(missing, "user_id", "left_semi")
                 .select("transaction_id", "user_id"))
 
 
