@@ -3,7 +3,7 @@
 All rules are plain column expressions, so they run inside whole-stage code
 generation and work the same in batch and streaming plans.  Regular
 expressions gate Spark's casts: Spark alone would accept forms the Silver
-contract rejects (``12d``, ``2024``, a padded date) and the regexes make the
+rules reject (``12d``, ``2024``, a padded date) and the regexes make the
 accepted language explicit.
 """
 

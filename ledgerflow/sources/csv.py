@@ -22,5 +22,7 @@ def scan_csv_export(spark: SparkSession, path: str, columns: list[str] | None =
     df = (spark.read.schema(schema)
                .option("header", "true").option("multiLine", "true")
                .option("escape", '"').option("emptyValue", "")
+               .option("ignoreLeadingWhiteSpace", "false")
+               .option("ignoreTrailingWhiteSpace", "false")
                .csv(path))
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols])
