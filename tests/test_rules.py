@@ -12,6 +12,7 @@ from ledgerflow.operators.star import build_dim_date, build_transaction_fact
 from ledgerflow.operators.taxonomy import Taxonomy
 from ledgerflow.schemas import BRONZE_TXN, RAW_FIELDS
 
+# A made-up payer and transaction; each case changes one field of it.
 VALID = {"user_id": "U1", "name": "Ana", "email": "a@x.org", "phone": "1", "street_address": "1 St",
          "city": "C", "country": "N", "transaction_id": "T1",
          "transaction_date": "2025-03-14T09:21:33.123456", "amount": "12.31", "currency": "USD",
