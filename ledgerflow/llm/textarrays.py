@@ -6,8 +6,6 @@ from Arrow without copying text by text.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,6 +18,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+_INVERSE = pow(_BASE, -1, 2**64)
 _BYTE = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -55,11 +54,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(size: int, base: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """``base ** i`` modulo 2**64 for each place; the longest array so far is kept."""
+    if len(_POWERS.get(base, ())) < size:
+        out = np.full(1 << int(size).bit_length(), base, np.uint64)
+        out[0] = 1
+        _POWERS[base] = np.cumprod(out, dtype=np.uint64)
+    return _POWERS[base]
 
 
 def span_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -67,8 +71,7 @@ def span_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
     Equal sequences get equal hashes wherever they stand.
     """
-    size = 1 << max(10, int(len(values) + 1).bit_length())
-    power, inverse = _powers(size, _BASE), _powers(size, pow(_BASE, -1, 2**64))
+    power, inverse = _powers(len(values) + 1, _BASE), _powers(len(values) + 1, _INVERSE)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * power[:len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts])
