@@ -45,13 +45,11 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of every document, with whether they decode to its text."""
-    ranks = bpe.vocabulary_path()
-    ids = bpe.encode_texts(docs.select(F.struct("doc_id", F.sha2("text", 256).alias("sha256")).alias("row"), "text"),
-                           ranks, id_col="row")
-    return bpe.decode_ids(ids, ranks, id_col="row").select(
-        "row.doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("decoded", 256).eqNullSafe(F.col("row.sha256")).alias("exact"))
+    """Packed token ids of every document, with whether they decode to its text (a null text counts as empty)."""
+    rows = docs.select(F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha256")).alias("row"), "text")
+    return bpe.round_trip(rows, bpe.vocabulary_path(), id_col="row").select(
+        "row.doc_id", "packed_ids", (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        (F.sha2("decoded", 256) == F.col("row.sha256")).alias("exact"))
 
 
 STAGES = [

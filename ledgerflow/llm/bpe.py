@@ -22,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Split pattern of the byte-level vocabularies; every match is encoded by itself.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -43,7 +44,7 @@ class TreeBPE:
     """Encoder and decoder for one vocabulary; keeps a bounded memory of pieces."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN,
-                 leaf_bytes: int = 8, memory: int = 500_000):
+                 leaf_bytes: int = 8, memory: int = 250_000):
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
         self.leaf = max(1, leaf_bytes)
@@ -210,3 +211,29 @@ def decode_ids(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_
     kind = encoded.select(doc).dtypes[0][1]
     return (encoded.select(doc.alias("doc"), F.col(ids_col).alias("ids"))
             .mapInArrow(run, f"doc {kind}, ids array<int>, decoded binary").withColumnRenamed("doc", id_col))
+
+
+def round_trip(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col``, ``packed_ids`` and ``decoded`` for every row, encoded and decoded in one pass.
+
+    ``packed_ids`` holds the ids as little-endian unsigned 32-bit integers, as
+    token files for training do; ``decoded`` holds the bytes read back from them.
+    """
+    with open(ranks_path, "rb") as f:
+        content = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _tree(content.value, SPLIT_PATTERN)
+        for batch in batches:
+            for part in _slices(batch, 1):
+                ids = [bpe.encode(t or "") for t in part.column(1).to_pylist()]
+                yield pa.record_batch([part.column(0), pa.array([x.tobytes() for x in ids], pa.binary()),
+                                       pa.array([bpe.decode(x.tolist()) for x in ids], pa.binary())],
+                                      names=["doc", "packed_ids", "decoded"])
+
+    doc = F.col(id_col)
+    return (docs.select(doc.alias("doc"), F.col(text_col).cast("string").alias("text"))
+            .mapInArrow(run, T.StructType([T.StructField("doc", docs.select(doc).schema[0].dataType),
+                                           T.StructField("packed_ids", T.BinaryType()),
+                                           T.StructField("decoded", T.BinaryType())]))
+            .withColumnRenamed("doc", id_col))

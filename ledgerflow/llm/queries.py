@@ -6,10 +6,6 @@ digests, so that results stay small and can be compared between runs.
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,18 +75,11 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"), count(lambda s: s["live"]).alias("n_live"))
 
 
-@F.pandas_udf("string")
-def _ids_sha256(ids: pd.Series) -> pd.Series:
-    """Digest of token ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: hashlib.sha256(np.asarray(x, "<u4").tobytes()).hexdigest())
-
-
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the text decoded from them."""
-    ranks = bpe.vocabulary_path()
-    decoded = bpe.decode_ids(bpe.encode_texts(read_table(spark, root, "documents"), ranks), ranks)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          _ids_sha256("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.round_trip(read_table(spark, root, "documents"), bpe.vocabulary_path()).select(
+        "doc_id", (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
