@@ -85,8 +85,8 @@ def _gather(batches: Iterator[pa.RecordBatch], keys_of, buckets: int, most: int
 
 def _total(table: pa.Table) -> pa.Table:
     """One row with the summed counts of a bucket."""
-    key, count = _summed([exchange.hashes_of(table)], [exchange.hashes_of(table, "counts", np.int64)])
-    return pa.table({"bucket": table["bucket"].slice(0, 1), "hashes": pa.array([key.tobytes()], pa.binary()),
+    key, count = _summed([exchange.hashes_of(table)], [exchange.numbers_of(table, "counts")])
+    return pa.table({"bucket": table["bucket"].slice(0, 1), "hashes": pa.array([exchange.pack(key)], pa.binary()),
                      "counts": pa.array([count.tobytes()], pa.binary())})
 
 
@@ -115,7 +115,7 @@ def _frequent(words: DataFrame, most: int) -> tuple[int, int, np.ndarray, np.nda
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64)
+            key = np.concatenate([exchange.unpack(x) for x in batch.column(0).to_pylist()]).view(np.int64)
             count = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64)
             often = _octave(count) >= least
             yield pa.record_batch([pa.array(key[often]), pa.array(count[often])], names=["key", "n"])
@@ -147,7 +147,7 @@ def _word_pairs(texts: DataFrame, known: np.ndarray, buckets: int) -> DataFrame:
         return _gather(batches, keys, buckets)
 
     def by_block(table: pa.Table) -> pa.Table:
-        key, count = _summed([exchange.hashes_of(table)], [exchange.hashes_of(table, "counts", np.int64)])
+        key, count = _summed([exchange.hashes_of(table)], [exchange.numbers_of(table, "counts")])
         pair = (key * np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))).astype(np.int64)
         rows = []
         for side in (pair // size, pair % size):
@@ -160,8 +160,8 @@ def _word_pairs(texts: DataFrame, known: np.ndarray, buckets: int) -> DataFrame:
 
     def whole(table: pa.Table) -> pa.Table:
         """A pair of two words of the block came twice; both are the same."""
-        pair, at = np.unique(exchange.hashes_of(table, kind=np.int64), return_index=True)
-        count = exchange.hashes_of(table, "counts", np.int64)[at]
+        pair, at = np.unique(exchange.numbers_of(table, "hashes"), return_index=True)
+        count = exchange.numbers_of(table, "counts")[at]
         return pa.table({"bucket": table["bucket"].slice(0, 1), "hashes": pa.array([pair.tobytes()], pa.binary()),
                          "counts": pa.array([count.tobytes()], pa.binary())})
 
@@ -286,7 +286,7 @@ def train(texts: DataFrame, text_col: str = "text", clustered_words: int = 4096,
     Null texts count as empty ones.  Of the clustered words and classes, the
     model holds at most (``clustered_words``, ``n_classes``) whatever the data.
     """
-    buckets = exchange.group_count(texts.sparkSession)
+    buckets = exchange.bucket_count(texts.sparkSession)
     texts = texts.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -311,7 +311,7 @@ def score(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: str = "d
     Scores are log10 probabilities of the whole text with its end: ``score``
     by classes, ``base_score`` by add-one smoothed word counts alone.
     """
-    buckets = exchange.group_count(docs.sparkSession)
+    buckets = exchange.bucket_count(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     parts = exchange.homes(docs, id_col, text_col).groupBy("home")
 
@@ -320,13 +320,13 @@ def score(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: str = "d
         return exchange.requests(key[0].as_py(), hashes[_symbols(hashes, shared.value.hashes) == OTHER], None, buckets)
 
     def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        known, count = exchange.hashes_of(counted), exchange.hashes_of(counted, "counts", np.int64)
+        known, count = exchange.hashes_of(counted), exchange.numbers_of(counted, "counts")
         out = {"home": [], "hashes": [], "firsts": []}
         for home, hashes in zip(asked["home"].to_pylist(), asked["hashes"].to_pylist()):
-            hashes = np.frombuffer(hashes, np.uint64)
+            hashes = exchange.unpack(hashes)
             hit = hashes[exchange.isin(hashes, known)]
             out["home"].append(home)
-            out["hashes"].append(hit.tobytes())
+            out["hashes"].append(exchange.pack(hit))
             out["firsts"].append(count[np.searchsorted(known, hit)].tobytes())
         return pa.table({"home": pa.array(out["home"], pa.int32()), "hashes": pa.array(out["hashes"], pa.binary()),
                          "firsts": pa.array(out["firsts"], pa.binary())})
@@ -335,7 +335,7 @@ def score(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: str = "d
         model = shared.value
         hashes, per_text = tokens(table["text"])
         symbol = _symbols(hashes, model.hashes)
-        rare, rare_count = exchange.hashes_of(answers), exchange.hashes_of(answers, "firsts", np.int64)
+        rare, rare_count = exchange.hashes_of(answers), exchange.numbers_of(answers, "firsts")
         order = np.argsort(rare)
         rare, rare_count = np.append(rare[order], ~np.uint64(0)), np.append(rare_count[order], 0)
         at = np.searchsorted(rare, hashes)

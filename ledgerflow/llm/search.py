@@ -50,11 +50,11 @@ def _counts(texts: DataFrame, buckets: int) -> tuple[DataFrame, int, float]:
             table = exchange.requests(0, hashes, n, buckets).combine_chunks()
             yield from table.to_batches()
         yield from pa.table({"home": pa.array([0], pa.int32()), "bucket": pa.array([-1], pa.int32()),
-                             "hashes": pa.array([np.array([rows]).tobytes()]),
+                             "hashes": pa.array([exchange.pack(np.array([rows], np.uint64))]),
                              "firsts": pa.array([np.array([length]).tobytes()])}).to_batches()
 
     def total(table: pa.Table) -> pa.Table:
-        key, n = exchange.hashes_of(table), exchange.hashes_of(table, "firsts", np.int64)
+        key, n = exchange.hashes_of(table), exchange.numbers_of(table, "firsts")
         if table["bucket"][0].as_py() < 0:
             key, n = key.sum(keepdims=True), n.sum(keepdims=True)
         else:
@@ -62,12 +62,13 @@ def _counts(texts: DataFrame, buckets: int) -> tuple[DataFrame, int, float]:
             begin = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
             key, n = key[order[begin]], np.add.reduceat(n[order], begin)
         return pa.table({"home": pa.array([0], pa.int32()), "bucket": table["bucket"].slice(0, 1),
-                         "hashes": pa.array([key.tobytes()]), "firsts": pa.array([n.tobytes()])})
+                         "hashes": pa.array([exchange.pack(key)]), "firsts": pa.array([n.tobytes()])})
 
     counts = exchange.stored(texts.mapInArrow(count, exchange.REQUEST).groupBy("bucket")
                              .applyInArrow(total, exchange.REQUEST), "term-counts")
     whole = counts.where("bucket < 0").first()
-    rows, length = (int(np.frombuffer(whole[c], np.int64)[0]) for c in ("hashes", "firsts")) if whole else (0, 0)
+    rows = int(exchange.unpack(whole["hashes"])[0]) if whole else 0
+    length = int(np.frombuffer(whole["firsts"], np.int64)[0]) if whole else 0
     return counts.where("bucket >= 0"), rows, length / max(rows, 1)
 
 
@@ -82,18 +83,18 @@ def _weighted(queries: DataFrame, counts: DataFrame, rows: int, buckets: int) ->
         return exchange.requests(key[0].as_py(), np.unique(_terms(table["text"])[1]), None, buckets)
 
     def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        known, n = exchange.hashes_of(counted), exchange.hashes_of(counted, "firsts", np.int64)
+        known, n = exchange.hashes_of(counted), exchange.numbers_of(counted, "firsts")
         out = []
         for home, hashes in zip(asked["home"].to_pylist(), asked["hashes"].to_pylist()):
-            hashes = np.frombuffer(hashes, np.uint64)
+            hashes = exchange.unpack(hashes)
             hashes = hashes[exchange.isin(hashes, known)]
-            out.append((home, hashes.tobytes(), n[np.searchsorted(known, hashes)].tobytes()))
+            out.append((home, exchange.pack(hashes), n[np.searchsorted(known, hashes)].tobytes()))
         return pa.table({"home": pa.array([r[0] for r in out], pa.int32()),
                          "hashes": pa.array([r[1] for r in out], pa.binary()),
                          "firsts": pa.array([r[2] for r in out], pa.binary())})
 
     def weigh(table: pa.Table, answers: pa.Table) -> pa.Table:
-        known, n = exchange.hashes_of(answers), exchange.hashes_of(answers, "firsts", np.int64)
+        known, n = exchange.hashes_of(answers), exchange.numbers_of(answers, "firsts")
         order = np.argsort(known)
         known, n = np.append(known[order], ~np.uint64(0)), np.append(n[order], 0)
         text, hashes, count, lengths = _terms(table["text"])
@@ -164,7 +165,7 @@ def top_k(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col:
     dropped.  Only documents that share a word with the query are found, so
     empty texts neither find anything nor are found.  Ties go to the smaller id.
     """
-    buckets = exchange.group_count(docs.sparkSession)
+    buckets = exchange.bucket_count(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     asked = (queries.select(F.col(id_col).cast("long").alias("query"), F.col(text_col).alias("text"))
              .where("query is not null").dropDuplicates(["query"]))

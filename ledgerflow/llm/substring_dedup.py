@@ -45,7 +45,7 @@ class _Home:
         at = windows(self.words, short)
         offset = at - self.words[np.searchsorted(self.words, at, "right") - 1]
         at = at[_AT_COVER[offset % PERIOD]]
-        return at, span_hash(self.hashes, at, at + short)
+        return at, exchange.coarse(span_hash(self.hashes, at, at + short))
 
     def document(self, at: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.words, at, "right") - 1
@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     if length < PERIOD:
         raise ValueError(f"length must be {PERIOD} at least")
-    buckets = exchange.group_count(docs.sparkSession)
+    buckets = exchange.bucket_count(docs.sparkSession)
     parts = exchange.homes(docs, id_col, text_col).groupBy("home")
 
     def ask_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:

@@ -18,13 +18,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm import exchange
 from ledgerflow.llm.textarrays import byte_values, covered, runs, span_hash, text_bytes, windows
 
 SEED = 24
-STRETCH = ("home int, bucket int, hashes binary, docs binary, sizes binary, text binary")
+STRETCH = "home int, bucket int, hashes binary, wholes binary, docs binary, sizes binary, text binary"
+_ARRAY_BYTES = 2 << 20  # of text that one suffix array covers, unless a single minimiser has more
 
 
 class _Home:
@@ -56,7 +58,7 @@ class _Home:
         new = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
         last = np.append(new[1:], len(at)) - 1
         self.start, self.end = at[new], at[last] + length
-        self.seed = hashes[place[new]]
+        self.seed = exchange.coarse(hashes[place[new]])
         self.row = np.searchsorted(self.bounds, self.start, "right") - 1
         self.whole = span_hash(values, self.start, self.end)
 
@@ -70,7 +72,7 @@ def remove_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     if length <= SEED:
         raise ValueError(f"length must be over {SEED}")
-    buckets = exchange.group_count(docs.sparkSession)
+    buckets = exchange.bucket_count(docs.sparkSession)
     parts = exchange.homes(docs, id_col, text_col).groupBy("home")
 
     def ask_seeds(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -84,7 +86,7 @@ def remove_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return _stretches(key[0].as_py(), home, pick[first], buckets)
 
     def search(table: pa.Table) -> pa.Table:
-        return _earlier_parts(table, length)
+        return _search(table, length)
 
     def cut(key: tuple[pa.Scalar, ...], table: pa.Table, found: pa.Table) -> pa.Table:
         home = _Home(table, length)
@@ -93,7 +95,7 @@ def remove_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     seeds = parts.applyInArrow(ask_seeds, exchange.REQUEST)
     repeated = seeds.groupBy("bucket").applyInArrow(exchange.in_two_homes, exchange.ANSWER)
     sent = parts.cogroup(repeated.groupBy("home")).applyInArrow(send, STRETCH)
-    found = sent.groupBy("bucket").applyInArrow(search, "home int, hashes binary, sizes binary, places binary")
+    found = sent.groupBy("bucket").applyInArrow(search, "home int, wholes binary, sizes binary, places binary")
     return (parts.cogroup(found.groupBy("home"))
             .applyInArrow(cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("doc", id_col))
@@ -119,11 +121,13 @@ def _stretches(key: int, home: _Home, pick: np.ndarray, buckets: int) -> pa.Tabl
     sizes = home.end[pick] - home.start[pick]
     text = home.data[runs(home.start[pick], sizes)]
     ends, stops = np.append(cut[1:], len(pick)), np.append(0, np.cumsum(sizes))
-    pack = lambda a: pa.array([a[s:e].tobytes() for s, e in zip(cut, ends)], pa.binary())
+    part = lambda a: pa.array([a[s:e].tobytes() for s, e in zip(cut, ends)], pa.binary())
     return pa.table({"home": pa.array(np.full(len(cut), key, np.int32)), "bucket": pa.array(bucket[cut].astype(np.int32)),
-                     "hashes": pack(home.whole[pick]), "docs": pack(home.docs[home.row[pick]]),
-                     "sizes": pack(sizes.astype(np.int32)),
-                     "text": pa.array([text[stops[s]:stops[e]].tobytes() for s, e in zip(cut, ends)], pa.binary())})
+                     "hashes": pa.array([exchange.pack(home.seed[pick[s:e]]) for s, e in zip(cut, ends)], pa.binary()),
+                     "wholes": part(home.whole[pick]), "docs": part(home.docs[home.row[pick]]),
+                     "sizes": part(sizes.astype(np.int32)),
+                     "text": pa.array([zstandard.compress(text[stops[s]:stops[e]].tobytes(), 1)
+                                       for s, e in zip(cut, ends)], pa.binary())})
 
 
 def _rank(keys: np.ndarray) -> np.ndarray:
@@ -165,48 +169,66 @@ def earlier_match(rank: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _earlier_parts(table: pa.Table, length: int) -> pa.Table:
+def _search(table: pa.Table, length: int) -> pa.Table:
     """For each home's stretches: the window starts in them that an earlier document has.
 
-    Equal stretches are compared once, with their smallest document; a home
-    whose own document is a later one is told that the whole stretch goes.
+    Stretches are taken in order of their minimisers, some MB at a time.
     """
-    hashes, docs = exchange.hashes_of(table), exchange.hashes_of(table, "docs", np.int64)
-    sizes = exchange.hashes_of(table, "sizes", np.int32).astype(np.int64)
-    text = exchange.hashes_of(table, "text", np.uint8)
-    begin = np.cumsum(sizes) - sizes
-    order = np.lexsort((docs, hashes))
-    lead = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
-    one = order[lead]  # one stretch of each kind, of the smallest document
-    least = np.empty(len(hashes), np.int64)
-    least[order] = np.repeat(docs[one], np.diff([*lead, len(order)]))
-    joined = text[runs(begin[one], sizes[one])]
-    starts = np.cumsum(sizes[one]) - sizes[one]
-    count = sizes[one] - length + 1
-    at = runs(starts, count)
-    found = earlier_match(suffix_ranks(joined, length)[at], np.repeat(docs[one], count))
-    # places found in each kind of stretch, then for every home that has it
-    owner = np.repeat(np.arange(len(one)), count)[found]
-    place = (at - np.repeat(starts, count))[found]
-    per_kind = np.bincount(owner, minlength=len(one))
-    kind = np.empty(len(hashes), np.int64)
-    kind[order] = np.repeat(np.arange(len(one)), np.diff([*lead, len(order)]))
-    whole = docs > least
-    told = np.where(whole, -1, per_kind[kind])
-    offset = np.cumsum(per_kind) - per_kind
-    rows = []
-    ends = np.cumsum([len(x) // 8 for x in table["hashes"].to_pylist()])
+    seeds = exchange.hashes_of(table)
+    wholes, docs = exchange.numbers_of(table, "wholes", np.uint64), exchange.numbers_of(table, "docs")
+    sizes = exchange.numbers_of(table, "sizes", np.int32).astype(np.int64)
+    text = np.frombuffer(b"".join(map(zstandard.decompress, table["text"].to_pylist())), np.uint8)
+    begin, order = np.cumsum(sizes) - sizes, np.argsort(seeds, kind="stable")
+    new = np.flatnonzero(np.diff(seeds[order], prepend=~seeds[order[:1]]))
+    cut = new[np.diff((np.cumsum(sizes[order]) - sizes[order])[new] // _ARRAY_BYTES, prepend=-1) != 0]
+    told, offset, places, done = np.zeros(len(seeds), np.int64), np.zeros(len(seeds), np.int64), [], 0
+    for a, b in zip(cut, [*cut[1:], len(order)]):
+        own = order[a:b]
+        told[own], at, found = _earlier_parts(seeds[own], wholes[own], docs[own], sizes[own],
+                                              lambda i: text[runs(begin[own[i]], sizes[own[i]])], length)
+        offset[own] = at + done
+        places.append(found.astype(np.int32))
+        done += len(found)
+    found, rows = np.concatenate(places), []
+    ends = np.cumsum([len(x) // 8 for x in table["wholes"].to_pylist()])
     for home, a, b in zip(table["home"].to_pylist(), [0, *ends[:-1]], ends):
         hit = a + np.flatnonzero(told[a:b])
         if len(hit):
-            n = np.maximum(told[hit], 0)
-            rows.append((home, hashes[hit].tobytes(), told[hit].astype(np.int32).tobytes(),
-                         place[runs(offset[kind[hit]], n)].astype(np.int32).tobytes()))
-    names = ("home", "hashes", "sizes", "places")
+            rows.append((home, wholes[hit].tobytes(), told[hit].astype(np.int32).tobytes(),
+                         found[runs(offset[hit], np.maximum(told[hit], 0))].tobytes()))
+    names = ("home", "wholes", "sizes", "places")
     kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
     return pa.table({n: pa.array([r[i] for r in rows], k) for i, (n, k) in enumerate(zip(names, kinds))})
 
 
+def _earlier_parts(seeds: np.ndarray, wholes: np.ndarray, docs: np.ndarray, sizes: np.ndarray, text_of,
+                   length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per stretch: how many of its windows an earlier document has (-1: all), and where their places begin.
+
+    Equal stretches are compared once, with their smallest document; the whole
+    stretch goes from the others.  Only minimisers with different stretches
+    need a suffix array.
+    """
+    order = np.lexsort((docs, wholes))
+    lead = np.flatnonzero(np.diff(wholes[order], prepend=~wholes[order[:1]]))
+    copies = np.diff([*lead, len(order)])
+    one = order[lead]  # one stretch of each kind, of the smallest document
+    kind = np.empty(len(order), np.int64)
+    kind[order] = np.repeat(np.arange(len(one)), copies)
+    _, at, kinds = np.unique(seeds[one], return_inverse=True, return_counts=True)
+    mixed = np.flatnonzero(kinds[at] > 1)
+    per_kind, place = np.zeros(len(one), np.int64), np.zeros(0, np.int64)
+    if len(mixed):
+        size = sizes[one[mixed]]
+        starts, count = np.cumsum(size) - size, size - length + 1
+        windows_ = runs(starts, count)
+        found = earlier_match(suffix_ranks(text_of(one[mixed]), length)[windows_], np.repeat(docs[one[mixed]], count))
+        per_kind = np.bincount(np.repeat(mixed, count)[found], minlength=len(one))
+        place = (windows_ - np.repeat(starts, count))[found]
+    told = np.where(docs > docs[one][kind], -1, per_kind[kind])
+    return told, (np.cumsum(per_kind) - per_kind)[kind], place
+
+
 def _removed(home: _Home, found: pa.Table, length: int) -> np.ndarray:
     """Bytes that go: whole later stretches, and found windows in the first ones."""
     size = len(home.data)
@@ -214,9 +236,9 @@ def _removed(home: _Home, found: pa.Table, length: int) -> np.ndarray:
         return np.zeros(size, bool)
     kinds, first, kind = np.unique(home.whole, return_index=True, return_inverse=True)
     later = home.docs[home.row] > home.docs[home.row[first]][kind]
-    hashes = exchange.hashes_of(found)
-    told = exchange.hashes_of(found, "sizes", np.int32).astype(np.int64)
-    places = exchange.hashes_of(found, "places", np.int32).astype(np.int64)
+    hashes = exchange.numbers_of(found, "wholes", np.uint64)
+    told = exchange.numbers_of(found, "sizes", np.int32).astype(np.int64)
+    places = exchange.numbers_of(found, "places", np.int32).astype(np.int64)
     mine = np.searchsorted(kinds, hashes)
     count, offset = np.zeros(len(kinds), np.int64), np.zeros(len(kinds), np.int64)
     count[mine] = told
