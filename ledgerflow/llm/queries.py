@@ -66,13 +66,13 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    def count(keep) -> Column:
-        return F.size(F.filter("spans", keep)).cast("long")
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
 
     return found.select(
-        "doc_id", *[count(lambda s, k=k: s["kind"] == k).alias(f"n_{k}") for k in secret_scan.PATTERNS],
+        "doc_id", *[of_kind(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*secret_scan.PATTERNS))), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"), count(lambda s: s["live"]).alias("n_live"))
+        listed(F.col("spans")).alias("spans"), F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
