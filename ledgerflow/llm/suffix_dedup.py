@@ -41,7 +41,7 @@ class _Home:
         size = len(self.data) - SEED + 1
         if not len(at):
             self.start = self.end = self.row = np.zeros(0, np.int64)
-            self.seed = np.zeros(0, np.uint64)
+            self.seed = self.whole = np.zeros(0, np.uint64)
             return
         seeds = np.arange(size)
         values = byte_values(self.data)
