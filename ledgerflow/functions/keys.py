@@ -32,12 +32,14 @@ def category_key(category: Column, merchant: Column) -> Column:
 
 
 def minute_key(ts: Column) -> Column:
-    """yyyyMMddHHmm of a wall-clock timestamp as a number; seconds cut off."""
-    return (F.year(ts).cast("bigint") * 100000000
-            + F.month(ts).cast("bigint") * 1000000
-            + F.dayofmonth(ts).cast("bigint") * 10000
-            + F.hour(ts).cast("bigint") * 100
-            + F.minute(ts).cast("bigint"))
+    """yyyyMMddHHmm of a wall-clock timestamp as a number; seconds cut off.
+
+    Taken from the digits of the timestamp's text: functions such as ``hour``
+    would first move it into the session's time zone.
+    """
+    text = ts.cast("string")
+    return F.concat(*[F.substring(text, at, size) for at, size in
+                      ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))]).cast("bigint")
 
 
 def minute_of_key(date_id: Column) -> Column:

@@ -17,7 +17,7 @@ from ledgerflow.functions.text import strip_edge_space
 # An amount, once edge white space is removed: a decimal number with optional
 # sign, fraction and exponent, or NaN / Infinity in any letter case.
 AMOUNT_PATTERN = (
-    r"(?i)^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|infinity)$"
+    r"(?i)^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|infinity)\z"
 )
 
 # A transaction date: yyyy-MM-dd, optionally 'T' or one space and HH:mm,
@@ -26,7 +26,7 @@ AMOUNT_PATTERN = (
 DATE_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)"
-    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?\z"
 )
 
 

@@ -29,20 +29,20 @@ _JSON_SPACE = "[ \\t\\n\\r]*"
 def with_parsed(messages: DataFrame) -> DataFrame:
     """Add ``_text`` (value as UTF-8 text, when valid) and ``_json`` (VARIANT)."""
     text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
-    return (messages.withColumn("_text", text)
-                    .withColumn("_json", F.try_parse_json(F.col("_text"))))
+    # parsed as the first of two array elements, so that text after the value shows
+    whole = F.concat(F.lit("["), F.col("_text"), F.lit(',"#end"]'))
+    return messages.withColumn("_text", text).withColumn("_json", F.try_parse_json(whole))
 
 
 def status() -> Column:
     """Decode status of a message prepared by :func:`with_parsed`."""
     value, text, parsed = F.col("value"), F.col("_text"), F.col("_json")
-    is_object = (text.rlike(f"^{_JSON_SPACE}\\{{") & text.rlike(f"\\}}{_JSON_SPACE}$"))
+    whole = F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == "#end", F.lit(False))
     return (F.when(value.isNull(), F.lit(NULL))
              .when(F.octet_length(value) == 0, F.lit(EMPTY))
-             .when(text.isNull() | parsed.isNull(), F.lit(MALFORMED))
-             .when(is_object, F.lit(OK))
-             .when(text.rlike(f"^{_JSON_SPACE}[\\[\"0-9tfn-]"), F.lit(NOT_OBJECT))
-             .otherwise(F.lit(MALFORMED)))
+             .when(text.isNull() | ~whole, F.lit(MALFORMED))
+             .when(text.rlike(f"^{_JSON_SPACE}\\{{"), F.lit(OK))
+             .otherwise(F.lit(NOT_OBJECT)))
 
 
 def with_status(messages: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def with_status(messages: DataFrame) -> DataFrame:
 
 
 def raw_field(name: str) -> Column:
-    return F.try_variant_get(F.col("_json"), f"$.{name}", "string").alias(name)
+    return F.try_variant_get(F.col("_json"), f"$[0].{name}", "string").alias(name)
 
 
 def landed_rows(messages: DataFrame) -> DataFrame:

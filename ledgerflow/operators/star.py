@@ -17,16 +17,14 @@ Rules shared by all builders:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import (
-    category_key,
-    minute_key,
-    money,
-    payment_key,
+    category_key, minute_key, minute_of_key, money, payment_key,
 )
 from ledgerflow.functions.parsing import finite_below
 from ledgerflow.functions.text import classifier_text
@@ -39,32 +37,33 @@ AMOUNT_LIMIT = 1e16
 
 # -- dimensions ---------------------------------------------------------------
 
-def build_dim_user(silver: DataFrame) -> DataFrame:
+def build_dim_user(silver: DataFrame, extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """One row per user_id with the attributes of its first Silver row."""
     users = silver.where(F.col("user_id").isNotNull()).select(
         "user_id", *ARRIVAL_ORDER, "name", F.col("street_address").alias("address"),
         F.col("phone").alias("phone_number"), "city", "country", "email")
     return first_by_key(users, ["user_id"], ARRIVAL_ORDER,
-                        ["name", "address", "phone_number", "city", "country", "email"])
+                        ["name", "address", "phone_number", "city", "country", "email"], extra_aggs)
 
 
-def date_parts(minute: Column) -> list[Column]:
+def date_parts(date_id: Column) -> list[Column]:
+    """Calendar parts of a minute key; hour and minute are its last digits."""
+    day = minute_of_key(date_id).cast("date")
     return [
-        F.year(minute).alias("year"),
-        F.quarter(minute).alias("quarter"),
-        F.month(minute).alias("month"),
-        F.date_format(minute, "EEEE").alias("weekday"),
-        F.dayofmonth(minute).alias("day"),
-        F.hour(minute).alias("hour"),
-        F.minute(minute).alias("minute"),
+        F.year(day).alias("year"),
+        F.quarter(day).alias("quarter"),
+        F.month(day).alias("month"),
+        F.date_format(day, "EEEE").alias("weekday"),
+        F.dayofmonth(day).alias("day"),
+        F.floor(date_id % 10000 / 100).cast("int").alias("hour"),
+        (date_id % 100).cast("int").alias("minute"),
     ]
 
 
 def build_dim_date(silver: DataFrame) -> DataFrame:
     """One row per minute in which a Silver transaction happened."""
-    minutes = (silver.select(F.date_trunc("minute", F.col("transaction_date")).alias("_m"))
-                     .distinct())
-    return minutes.select(minute_key(F.col("_m")).alias("date_id"), *date_parts(F.col("_m")))
+    minutes = silver.select(minute_key(F.col("transaction_date")).alias("date_id")).distinct()
+    return minutes.select("date_id", *date_parts(F.col("date_id")))
 
 
 def build_dim_payment(silver: DataFrame) -> DataFrame:
@@ -128,7 +127,7 @@ def fact_rejects(silver: DataFrame) -> DataFrame:
                           "amount", "reason"))
 
 
-def fact_columns(df: DataFrame) -> DataFrame:
+def fact_columns(df: DataFrame, *more: str) -> DataFrame:
     """Fact columns computed from one eligible row per transaction."""
     return df.select(
         "transaction_id",
@@ -136,16 +135,16 @@ def fact_columns(df: DataFrame) -> DataFrame:
         "user_id",
         payment_key(F.col("transaction_type"), F.col("currency"),
                     F.col("payment_method")).alias("payment_id"),
-        money(F.col("amount")).alias("transaction_amount"))
+        money(F.col("amount")).alias("transaction_amount"), *more)
 
 
 FACT_SOURCE_VALUES = ["transaction_date", "user_id", "transaction_type", "currency",
                       "payment_method", "amount"]
 
 
-def first_eligible_rows(eligible: DataFrame, values=None) -> DataFrame:
+def first_eligible_rows(eligible: DataFrame, values=None, extra_aggs: Sequence[Column] = ()) -> DataFrame:
     values = list(values or FACT_SOURCE_VALUES)
-    return first_by_key(eligible, ["transaction_id"], ARRIVAL_ORDER, values)
+    return first_by_key(eligible, ["transaction_id"], ARRIVAL_ORDER, values, extra_aggs)
 
 
 def build_transaction_fact(silver: DataFrame) -> DataFrame:
@@ -153,6 +152,20 @@ def build_transaction_fact(silver: DataFrame) -> DataFrame:
     return fact_columns(first_eligible_rows(fact_eligible(silver)))
 
 
+def with_first_seen(name: str, silver: DataFrame, table: DataFrame) -> DataFrame:
+    """Warehouse table ``name`` with ``first_seen``, the arrival order of the row it took its values from.
+
+    Payers and facts change between rows of one key; rows of the other tables
+    follow from their key, so they need no order.
+    """
+    order = F.min(F.struct(*ARRIVAL_ORDER)).alias("first_seen")
+    if name == "dim_user":
+        return build_dim_user(silver, [order])
+    if name == "transaction_fact":
+        return fact_columns(first_eligible_rows(fact_eligible(silver), extra_aggs=[order]), "first_seen")
+    return table.withColumn("first_seen", F.lit(None))
+
+
 def build_category_bridge(silver: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Distinct (transaction, category key) links from every eligible row.
 

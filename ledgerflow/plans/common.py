@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators.clean import clean_bronze
 from ledgerflow.operators.star import GoldTables, build_star_schema
 from ledgerflow.operators.taxonomy import Taxonomy
-from ledgerflow.sources.tables import read_table, spread
+from ledgerflow.sources.tables import read_table
 
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:
     """Every landed Bronze row under ``root``."""
-    return spread(read_table(spark, root, "bronze_txn"))
+    return read_table(spark, root, "bronze_txn")
 
 
 def silver(spark: SparkSession, root: str) -> DataFrame:

@@ -11,11 +11,11 @@ from ledgerflow.operators.encoders import encode_column, encoder_available
 from ledgerflow.operators.keywords import distinct_texts
 from ledgerflow.operators.taxonomy import prototype_texts as _prototype_texts
 from ledgerflow.plans import common
-from ledgerflow.sources.tables import read_table, spread
+from ledgerflow.sources.tables import read_table
 
 
 def stored_texts(spark: SparkSession, root: str) -> DataFrame:
-    return emb.distinct_vectors(spread(read_table(spark, root, "text_vectors")))
+    return emb.distinct_vectors(read_table(spark, root, "text_vectors"))
 
 
 def prototypes(spark: SparkSession, root: str) -> emb.Prototypes:
@@ -78,22 +78,17 @@ def embed_texts(spark: SparkSession, root: str, model_dir: str | None = None) ->
     return encode_texts(texts, protos, model_dir)
 
 
-def auto_classify_rows(silver: DataFrame, taxonomy, text_vectors: DataFrame | None,
-                       category_vectors: DataFrame | None, model_dir: str | None = None) -> DataFrame:
-    """Label Silver rows by embeddings when vectors can be had, else by keywords.
+def auto_classify_rows(silver: DataFrame, taxonomy, category_vectors: DataFrame | None,
+                       model_dir: str | None = None) -> DataFrame:
+    """Label Silver rows by embeddings when an encoder is available, else by keywords.
 
-    The mode is chosen once, on the driver, before any row is processed:
-    embeddings when category vectors exist and either stored text vectors or
-    an encoder model are available; keywords otherwise.
+    The mode is chosen once, before any row is processed, and either mode
+    labels every row.
     """
     from ledgerflow.operators.star import label_rows
-    if category_vectors is not None and (text_vectors is not None or encoder_available(model_dir)):
+    if category_vectors is not None and encoder_available(model_dir):
         protos = emb.Prototypes.from_frame(category_vectors)
-        if text_vectors is not None:
-            vectors = emb.distinct_vectors(text_vectors)
-        else:
-            vectors = (distinct_texts(silver)
-                       .withColumn("vector", encode_column(F.col("text"), model_dir)))
+        vectors = distinct_texts(silver).withColumn("vector", encode_column(F.col("text"), model_dir))
         labels = emb.embedding_labels(vectors, protos)
         out = label_rows_by_vectors(silver, labels).withColumn("mode", F.lit("embedding"))
     else:
@@ -103,8 +98,7 @@ def auto_classify_rows(silver: DataFrame, taxonomy, text_vectors: DataFrame | No
     return out.select("arrival_seq", "file_path", "transaction_id", "mode", "labels")
 
 
-def auto_classify(spark: SparkSession, root: str) -> DataFrame:
-    """Classify Silver rows, by embeddings when available, else by keywords."""
+def auto_classify(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Classify every Silver row, by embeddings if ``model_dir`` holds an encoder, else by keywords."""
     return auto_classify_rows(common.silver(spark, root), common.taxonomy(spark, root),
-                              read_table(spark, root, "text_vectors"),
-                              read_table(spark, root, "category_vectors"))
+                              read_table(spark, root, "category_vectors"), model_dir)

@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow import schemas
 from ledgerflow.operators import star
@@ -78,10 +79,12 @@ def incremental_silver_load(bronze: DataFrame, ledger: DataFrame, out_dir: str)
 
     Rows go to Silver and rejects to ``silver_rejects`` first; ledger rows for
     the files (also those whose rows all fail) are written only afterwards.
-    Returns the Silver rows written by this load.
+    Marks of earlier loads into ``out_dir`` count too, so a rerun loads nothing.
+    Returns the Silver rows written by this load; :func:`loaded_silver` reads
+    those of all finished loads.
     """
     spark = bronze.sparkSession
-    files = unprocessed_files(bronze, ledger, BRONZE_TO_SILVER).cache()
+    files = unprocessed_files(bronze, stored_ledger(spark, ledger, out_dir), BRONZE_TO_SILVER).cache()
     load_id = load_id_of(files)
     rows = rows_of(bronze, files)
     silver_path = os.path.join(out_dir, "silver", f"load_id={load_id}")
@@ -94,6 +97,20 @@ def incremental_silver_load(bronze: DataFrame, ledger: DataFrame, out_dir: str)
     return spark.read.schema(schemas.SILVER_TXN).parquet(silver_path)
 
 
+def loaded_silver(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Silver rows of every load that has marked its files.
+
+    A load that broke off before has no marks; its files are loaded again
+    under another id, and its own part is never read.
+    """
+    def parts(name: str, schema: StructType) -> DataFrame:
+        with_id = StructType([*schema.fields, StructField("load_id", StringType())])
+        return spark.read.schema(with_id).parquet(os.path.join(out_dir, name))
+
+    finished = parts("ledger", schemas.FILE_LEDGER).select("load_id").distinct()
+    return parts("silver", schemas.SILVER_TXN).join(finished, "load_id", "left_semi").drop("load_id")
+
+
 def stored_ledger(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
     """The given ledger plus every mark written under ``out_dir``."""
     table = KeyedTable(spark, os.path.join(out_dir, "ledger"), schemas.FILE_LEDGER,
@@ -120,8 +137,8 @@ class IncrementalWarehouse:
 
         The load's Silver rows are persisted once (``silver/load_id=<id>``) and
         read back, so the six table plans share one validated input instead of
-        re-deriving it.  Colliding dimension keys and repeated transaction ids
-        keep the stored row.  Fact rejects are written apart.  Returns the
+        re-deriving it.  Keys of the base tables keep their stored row; of
+        loaded rows the earliest arrival counts.  Fact rejects are written apart.  Returns the
         inserted rows.
         """
         silver_path = os.path.join(self.out_dir, "silver", f"load_id={load_id}")
@@ -130,7 +147,7 @@ class IncrementalWarehouse:
         gold = star.build_star_schema(silver, taxonomy)
         inserted = {}
         for name, df in gold.items():
-            inserted[name] = self.tables[name].insert(df, load_id)
+            inserted[name] = self.tables[name].insert(star.with_first_seen(name, silver, df), load_id)
         write_parquet(star.fact_rejects(silver),
                       os.path.join(self.out_dir, "fact_rejects", f"load_id={load_id}"),
                       schemas.FACT_REJECT)
@@ -146,6 +163,7 @@ def incremental_gold(bronze: DataFrame, ledger: DataFrame, taxonomy: Taxonomy,
 
     Returns the fact table after the load.
     """
+    ledger = stored_ledger(bronze.sparkSession, ledger, warehouse.out_dir)
     files = unprocessed_files(bronze, ledger, SILVER_TO_GOLD).cache()
     load_id = load_id_of(files)
     silver = clean_bronze(rows_of(bronze, files))

@@ -9,11 +9,11 @@ from ledgerflow.functions.parsing import parse_transaction_date
 from ledgerflow.operators import messages as msg
 from ledgerflow.plans import common
 from ledgerflow.schemas import RAW_FIELDS
-from ledgerflow.sources.tables import read_table, spread
+from ledgerflow.sources.tables import read_table
 
 
 def topic(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "txn_messages"))
+    return read_table(spark, root, "txn_messages")
 
 
 def message_decode_audit(spark: SparkSession, root: str) -> DataFrame:

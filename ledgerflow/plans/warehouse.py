@@ -22,7 +22,7 @@ from ledgerflow.operators.star import GoldTables
 from ledgerflow.operators.taxonomy import Taxonomy
 from ledgerflow.plans import common
 from ledgerflow.session import new_run_dir
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_table, table_path
 
 PRIMARY_KEYS = {
     "dim_user": ["user_id"],
@@ -176,36 +176,27 @@ def rebuild_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 # -- export -------------------------------------------------------------------
 
-def export_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Overwrite one Parquet snapshot per table; a failure is reported, not raised."""
-    spark = next(iter(tables.values())).sparkSession
+def export_tables(spark: SparkSession, sources: dict[str, str], out_dir: str) -> DataFrame:
+    """Overwrite one Parquet snapshot per stored table; returns (table_name, n_rows, status).
+
+    A table that can't be read or written is reported as failed, with no row
+    count, and the others are still exported.
+    """
     rows = []
-    for name, df in tables.items():
+    for name, source in sources.items():
         path = os.path.join(out_dir, name)
         try:
-            df.write.mode("overwrite").parquet(path)
-            status = "ok"
+            spark.read.parquet(source).write.mode("overwrite").parquet(path)
+            rows.append((name, spark.read.parquet(path).count(), "ok"))
         except Exception as exc:  # one table's failure must not stop the rest
-            status = f"failed: {type(exc).__name__}"
-        rows.append((name, status, path))
-    parts = []
-    for name, status, path in rows:
-        src = tables[name]
-        parts.append(src.agg(F.count(F.lit(1)).alias("n_rows"))
-                        .select(F.lit(name).alias("table_name"), "n_rows",
-                                F.lit(status).alias("status")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    del spark
-    return out
+            rows.append((name, None, f"failed: {type(exc).__name__}"))
+    return spark.createDataFrame(rows, "table_name string, n_rows bigint, status string")
 
 
 def gold_export(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot the stored fact table and payer dimension as Parquet."""
-    tables = {"transaction_fact": read_table(spark, root, "fact_prior"),
-              "dim_user": read_table(spark, root, "user_prior")}
-    return export_tables(tables, new_run_dir(spark, "export"))
+    return export_tables(spark, {"transaction_fact": table_path(root, "fact_prior"),
+                                 "dim_user": table_path(root, "user_prior")}, new_run_dir(spark, "export"))
 
 
 # -- reports over the layers ---------------------------------------------------

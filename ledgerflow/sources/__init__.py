@@ -1,5 +1,5 @@
 """Readers for the lake's tables, the message topic and CSV exports."""
 
-from ledgerflow.sources.tables import LakeTables, read_table
+from ledgerflow.sources.tables import read_table
 
-__all__ = ["LakeTables", "read_table"]
+__all__ = ["read_table"]

@@ -22,31 +22,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-partitioned input over every core.
-
-    A table written as one Parquet row group scans as one task, which would
-    leave all per-row work (validation, classification) on a single core.
-    Large inputs already have at least as many splits as the cluster has
-    cores and pass through unchanged, without an extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-class LakeTables:
-    """Named access to the tables under one lake root."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
-
-    def path(self, name: str) -> str:
-        return table_path(self.root, name)
+def _status(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, which may be any URI Spark can read, and the path in it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, at = _status(spark, path)
+    return files.exists(at)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, at = _status(spark, path)
+    return files.exists(at) and files.getFileStatus(at).isDirectory()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow import schemas
+from ledgerflow.functions.keys import minute_key, minute_of_key
 from ledgerflow.operators import messages as msg
 from ledgerflow.operators.clean import clean_bronze, valid_rows
 from ledgerflow.operators.taxonomy import Taxonomy
@@ -198,7 +199,7 @@ def stream_payer_totals(spark: SparkSession, root: str) -> DataFrame:
 def stream_spend_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Valid rows and amount per minute of transaction time; late rows accepted."""
     valid = valid_rows(landed_stream(spark, root))
-    agg = (valid.groupBy(F.date_trunc("minute", F.col("_date")).alias("minute_start"))
+    agg = (valid.groupBy(minute_of_key(minute_key(F.col("_date"))).alias("minute_start"))
                 .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("_amount").alias("total_amount")))
     return _update_log_job(spark, "spend-per-minute", agg, ["minute_start"])
 

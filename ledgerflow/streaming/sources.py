@@ -7,11 +7,10 @@ the file form below reads from Parquet, so every job works on either.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import schemas
+from ledgerflow.sources.tables import is_folder
 
 
 def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -36,7 +35,7 @@ def parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if path.endswith(".parquet") and not is_folder(spark, path):
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
