@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.textarrays import LOWER, byte_values, span_hash, text_bytes, word_spans
+from ledgerflow.llm.textarrays import LOWER, byte_values, distinct, span_hash, text_bytes, word_spans
 
 STEP = 16  # words; a passage is two steps long and the next one starts a step later
 MOST_ITEM_BYTES = 256 << 20
+_DENSE_ROWS = 256  # passages multiplied at a time, over the terms that they hold
 
 
 class Items(NamedTuple):
@@ -95,7 +96,7 @@ def _document_frequencies(texts: DataFrame, terms: np.ndarray, slots: np.ndarray
                 place, term = _terms(hashes, terms, slots)
                 first, steps = _steps(words)
                 _, step = _step_of(place, words, first)
-                seen = np.unique(step // 2 * len(terms) + term)
+                seen = distinct(step // 2 * len(terms) + term)
                 total[:-1] += np.bincount(seen % len(terms), minlength=len(terms))
                 total[-1] += steps.sum() / 2
         yield pa.record_batch([pa.array([0], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["at", "value"])
@@ -115,13 +116,14 @@ def _gram_product(texts: DataFrame, terms: np.ndarray, slots: np.ndarray, idf: n
                 if not len(place):
                     continue
                 _, step = _step_of(place, words, _steps(words)[0])
-                row = np.unique(step // 2, return_inverse=True)[1]
-                weight = idf[term] / np.sqrt(np.bincount(row, idf[term] ** 2))[row]
-                begin = np.flatnonzero(np.diff(row, prepend=-1))
-                y = np.add.reduceat(x[term] * weight[:, None], begin)
-                order = np.argsort(term, kind="stable")
-                begin = np.flatnonzero(np.diff(term[order], prepend=-1))
-                out[term[order[begin]]] += np.add.reduceat((y[row] * weight[:, None])[order], begin)
+                passage = np.cumsum(np.diff(step // 2, prepend=-1) != 0) - 1
+                for begin in range(0, int(passage[-1]) + 1, _DENSE_ROWS):
+                    a, b = np.searchsorted(passage, [begin, begin + _DENSE_ROWS])
+                    own, column = np.unique(term[a:b], return_inverse=True)
+                    dense = np.bincount((passage[a:b] - begin) * len(own) + column, idf[term[a:b]],
+                                        _DENSE_ROWS * len(own)).reshape(_DENSE_ROWS, -1)
+                    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
+                    out[own] += dense.T @ (dense @ x[own])
         yield pa.record_batch([pa.array([0], pa.int32()), pa.array([out.tobytes()], pa.binary())], names=["at", "value"])
 
     return _summed(texts.mapInArrow(multiply, "at int, value binary")).reshape(x.shape)

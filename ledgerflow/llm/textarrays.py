@@ -94,6 +94,14 @@ def runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(int(counts.sum())) + np.repeat(starts - before, counts)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct numbers; sorting is many times faster than the hashing of ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` items lie in at least one span."""
     depth = np.zeros(size + 1, np.int64)
