@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import exchange
-from ledgerflow.llm.textarrays import LOWER, byte_values, runs, span_hash, text_bytes, word_spans
+from ledgerflow.llm.textarrays import LOWER, byte_values, distinct, runs, span_hash, text_bytes, word_spans
 
 END, OTHER = 0, 1  # symbols, and classes, of the end of a text and of words that aren't clustered
 _END_HASH = np.uint64(1)
@@ -316,7 +316,7 @@ def score(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: str = "d
     parts = exchange.homes(docs, id_col, text_col).groupBy("home")
 
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        hashes = np.unique(tokens(table["text"])[0])
+        hashes = distinct(tokens(table["text"])[0])
         return exchange.requests(key[0].as_py(), hashes[_symbols(hashes, shared.value.hashes) == OTHER], None, buckets)
 
     def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:

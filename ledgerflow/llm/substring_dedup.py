@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm import exchange
-from ledgerflow.llm.textarrays import byte_values, covered, span_hash, text_bytes, windows, word_spans
+from ledgerflow.llm.textarrays import byte_values, covered, distinct, span_hash, text_bytes, windows, word_spans
 
 # Every difference modulo 13 occurs between two of these offsets.
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -66,7 +66,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def ask_anchors(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         _, hashes = _Home(table).anchors(length)
-        return exchange.requests(key[0].as_py(), np.unique(hashes), None, buckets)
+        return exchange.requests(key[0].as_py(), distinct(hashes), None, buckets)
 
     def ask_windows(key: tuple[pa.Scalar, ...], table: pa.Table, repeated: pa.Table) -> pa.Table:
         home = _Home(table)

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm import exchange
-from ledgerflow.llm.textarrays import byte_values, covered, runs, span_hash, text_bytes, windows
+from ledgerflow.llm.textarrays import byte_values, covered, distinct, runs, span_hash, text_bytes, windows
 
 SEED = 24
 STRETCH = "home int, bucket int, hashes binary, wholes binary, docs binary, sizes binary, text binary"
@@ -76,7 +76,7 @@ def remove_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     parts = exchange.homes(docs, id_col, text_col).groupBy("home")
 
     def ask_seeds(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return exchange.requests(key[0].as_py(), np.unique(_Home(table, length).seed), None, buckets)
+        return exchange.requests(key[0].as_py(), distinct(_Home(table, length).seed), None, buckets)
 
     def send(key: tuple[pa.Scalar, ...], table: pa.Table, repeated: pa.Table) -> pa.Table:
         home = _Home(table, length)
