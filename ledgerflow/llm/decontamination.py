@@ -70,9 +70,10 @@ def _steps(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(count) - count, count
 
 
-def _step_of(place: np.ndarray, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    text = np.searchsorted(words, place, "right") - 1
-    return text, first[text] + (place - words[text]) // STEP
+def _step_of(place: np.ndarray, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The step that each word lies in."""
+    shift = np.repeat(first * STEP - words[:-1], np.diff(words))
+    return (place + shift[place]) // STEP
 
 
 def _summed(rows: DataFrame) -> np.ndarray:
@@ -95,7 +96,7 @@ def _document_frequencies(texts: DataFrame, terms: np.ndarray, slots: np.ndarray
                 hashes, words = _word_hashes(batch.slice(at, 1000).column(0))
                 place, term = _terms(hashes, terms, slots)
                 first, steps = _steps(words)
-                _, step = _step_of(place, words, first)
+                step = _step_of(place, words, first)
                 seen = distinct(step // 2 * len(terms) + term)
                 total[:-1] += np.bincount(seen % len(terms), minlength=len(terms))
                 total[-1] += steps.sum() / 2
@@ -115,7 +116,7 @@ def _gram_product(texts: DataFrame, terms: np.ndarray, slots: np.ndarray, idf: n
                 place, term = _terms(hashes, terms, slots)
                 if not len(place):
                     continue
-                _, step = _step_of(place, words, _steps(words)[0])
+                step = _step_of(place, words, _steps(words)[0])
                 passage = np.cumsum(np.diff(step // 2, prepend=-1) != 0) - 1
                 for begin in range(0, int(passage[-1]) + 1, _DENSE_ROWS):
                     a, b = np.searchsorted(passage, [begin, begin + _DENSE_ROWS])
@@ -196,7 +197,7 @@ def _matches(items: Items, column: pa.Array, cosine: float, order_share: float,
     if not len(place):
         return
     first, steps = _steps(words)
-    text, step = _step_of(place, words, first)
+    step = _step_of(place, words, first)
     # passages with fewer than two answer words can't pass the answer check
     rare = np.bincount(step, items.rare[term], int(steps.sum()) + 1)
     rare[:-1] += rare[1:]
