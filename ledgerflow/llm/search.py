@@ -8,8 +8,8 @@ down, and those that can't reach the k-th best score so far are never opened.
 
 Inverse document frequencies and the average length are counted over the whole
 corpus, so scores of different shards compare, and the best k of all shards are
-the best k overall.  Queries go to every shard; shards have a fixed number of
-documents, so memory doesn't grow with the corpus.
+the best k overall.  Queries go to every shard, in blocks; shards and blocks
+have a fixed number of rows, so memory doesn't grow with either table.
 """
 
 from __future__ import annotations
@@ -18,18 +18,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import exchange
-from ledgerflow.llm.textarrays import LOWER, byte_values, runs, span_hash, text_bytes, word_spans
+from ledgerflow.llm.textarrays import LOWER, byte_values, distinct, runs, span_hash, text_bytes, word_spans
 
 BLOCK = 64  # documents per block
 K1, B = 1.2, 0.75
+_HASHED_ROWS = 500
 
 
-def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash and count of every distinct lower-cased word of each text, and the words per text."""
+def _terms(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash and count of every distinct lower-cased word of each text, and the words per text.
+
+    Texts are hashed some at a time, as hashing takes many times their size.
+    """
+    parts = [_terms_of(column.slice(at, _HASHED_ROWS)) for at in range(0, max(len(column), 1), _HASHED_ROWS)]
+    text = np.concatenate([part[0] + i * _HASHED_ROWS for i, part in enumerate(parts)])
+    return text, *(np.concatenate([part[i] for part in parts]) for i in (1, 2, 3))
+
+
+def _terms_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     data, bounds = text_bytes(column)
     starts, ends, words = word_spans(data, bounds)
     hashes = span_hash(byte_values(LOWER[data]), starts, ends)
@@ -80,7 +90,7 @@ def _weighted(queries: DataFrame, counts: DataFrame, rows: int, buckets: int) ->
     parts = exchange.homes(queries, "query", "text").groupBy("home")
 
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return exchange.requests(key[0].as_py(), np.unique(_terms(table["text"])[1]), None, buckets)
+        return exchange.requests(key[0].as_py(), distinct(_terms(table["text"])[1]), None, buckets)
 
     def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
         known, n = exchange.hashes_of(counted), exchange.numbers_of(counted, "firsts")
@@ -158,7 +168,7 @@ class Shard:
 
 
 def top_k(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 10,
-          shard_rows: int = 20_000) -> DataFrame:
+          shard_rows: int = 20_000, block_rows: int = 10_000) -> DataFrame:
     """``query_id``, ``rank``, ``id_col`` and ``score`` of each query's ``k`` best documents.
 
     ``queries`` has the same two columns; repeated and null query ids are
@@ -170,13 +180,20 @@ def top_k(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col:
     asked = (queries.select(F.col(id_col).cast("long").alias("query"), F.col(text_col).alias("text"))
              .where("query is not null").dropDuplicates(["query"]))
     counts, rows, average = _counts(texts.select("text"), buckets)
-    shards = max(1, -(-rows // shard_rows))
-    weighted = _weighted(asked, counts, rows, buckets).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    shards, blocks = max(1, -(-rows // shard_rows)), max(1, -(-asked.count() // block_rows))
+
+    def dealt(column: str, parts: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
+
+    def each(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    weighted = (_weighted(asked, counts, rows, buckets)
+                .withColumn("block", dealt("query", blocks)).withColumn("shard", each(shards)))
 
     def find(indexed: pa.Table, wanted: pa.Table) -> pa.Table:
         out: list[tuple] = []
-        if indexed.num_rows:
+        if indexed.num_rows and wanted.num_rows:
             shard = Shard(exchange.doc_order(indexed), indexed["text"].combine_chunks(), average)
             for query, terms, weights in zip(*(wanted[c].to_pylist() for c in ("query", "terms", "weights"))):
                 ids, scores = shard.search(np.frombuffer(terms, np.uint64), np.frombuffer(weights, np.float64), k)
@@ -184,8 +201,8 @@ def top_k(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col:
         join = lambda i, kind: np.concatenate([r[i] for r in out]).astype(kind) if out else np.zeros(0, kind)
         return pa.table({"query_id": join(0, np.int64), "doc": join(1, np.int64), "score": join(2, np.float64)})
 
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc"), F.lit(shards)).cast("int"))
-    found = (dealt.groupBy("shard").cogroup(weighted.groupBy("shard"))
+    indexed = texts.withColumn("shard", dealt("doc", shards)).withColumn("block", each(blocks))
+    found = (indexed.groupBy("shard", "block").cogroup(weighted.groupBy("shard", "block"))
              .applyInArrow(find, "query_id long, doc long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), "doc")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
