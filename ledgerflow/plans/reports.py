@@ -125,6 +125,45 @@ def merchant_category_matrix_of(gold: GoldTables) -> DataFrame:
         "category_id", "category_type", "merchant", "n_transactions")
 
 
+def spend_by_category_merchant_month_of(gold: GoldTables) -> DataFrame:
+    """Linked facts summed per month and category row; the merchant is looked up afterwards."""
+    fact = gold.transaction_fact.select("transaction_id", "date_id", "transaction_amount")
+    per_key = (gold.transaction_category_bridge.join(fact, "transaction_id")
+               .groupBy(month_of(F.col("date_id")).alias("month"), "category_id")
+               .agg(F.count(F.lit(1)).alias("n_transactions"), total(F.col("transaction_amount")).alias("total_amount")))
+    return per_key.join(gold.dim_category, "category_id").select(
+        "month", "category_id", "category_type", "merchant", "n_transactions", "total_amount")
+
+
+def spend_aggregates_of(gold: GoldTables) -> DataFrame:
+    """Spend per year, quarter, month and day, by currency and payer country, with all-country rows.
+
+    Facts are first summed per payer and day.  A payer has one country, so the
+    payers of all countries are the sum of each country's.
+    """
+    def sums(**more: Column) -> list[Column]:
+        return [*(c.alias(n) for n, c in more.items()), F.sum("n_transactions").alias("n_transactions"),
+                total(F.col("total_amount")).alias("total_amount")]
+
+    day = day_of(F.col("date_id"))
+    currency = gold.dim_payment.select("payment_id", "payment_currency")
+    daily = (gold.transaction_fact.groupBy(day.alias("day"), "payment_id", "user_id")
+             .agg(F.count(F.lit(1)).alias("n_transactions"), total(F.col("transaction_amount")).alias("total_amount"))
+             .join(currency, "payment_id", "left").groupBy("day", "payment_currency", "user_id").agg(*sums())
+             .join(gold.dim_user.select("user_id", "country"), "user_id", "left"))
+    year, month = F.substring("day", 1, 4), F.substring("day", 6, 2).cast("int")
+    periods = {"year": year, "quarter": F.concat(year, F.lit("-Q"), F.ceil(month / 3).cast("string")),
+               "month": F.substring("day", 1, 7), "day": F.col("day")}
+    level = F.inline(F.array(*[F.struct(F.lit(n).alias("level"), p.alias("period")) for n, p in periods.items()]))
+    key = ["level", "period", "payment_currency"]
+    by_country = (daily.select("*", level).groupBy(*key, "country", "user_id").agg(*sums())
+                  .groupBy(*key, "country").agg(*sums(n_payers=F.count(F.lit(1)))))
+    overall = by_country.groupBy(*key).agg(*sums(n_payers=F.sum("n_payers")))
+    columns = [*key, "all_countries", "country", "n_transactions", "n_payers", "total_amount"]
+    return (by_country.withColumn("all_countries", F.lit(False)).select(columns).unionByName(
+        overall.withColumn("all_countries", F.lit(True)).withColumn("country", F.lit(None).cast("string")).select(columns)))
+
+
 def labels_per_transaction_of(gold: GoldTables) -> DataFrame:
     per_txn = category_links(gold).groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_k"))
     n = (gold.transaction_fact.select("transaction_id").join(per_txn, "transaction_id", "left")
@@ -249,6 +288,11 @@ def merchant_category_matrix(spark: SparkSession, root: str) -> DataFrame:
     return merchant_category_matrix_of(common.gold(spark, root))
 
 
+def spend_by_category_merchant_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly spend per category and raw merchant; a fact counts in full in each of its categories."""
+    return spend_by_category_merchant_month_of(common.gold(spark, root))
+
+
 def labels_per_transaction(spark: SparkSession, root: str) -> DataFrame:
     """How many facts carry 0, 1, 2, ... spending categories."""
     return labels_per_transaction_of(common.gold(spark, root))

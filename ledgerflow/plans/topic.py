@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import parse_transaction_date
 from ledgerflow.operators import messages as msg
+from ledgerflow.operators.clean import BAD_AMOUNT, BAD_DATE, BAD_EMAIL, tag_rejects
 from ledgerflow.plans import common
 from ledgerflow.schemas import RAW_FIELDS
 from ledgerflow.sources.tables import read_table
@@ -39,6 +40,22 @@ def partition_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
     return offset_ranges(topic(spark, root))
 
 
+def reject_rates(messages: DataFrame) -> DataFrame:
+    """Share of landed rows that fail each Silver rule, per UTC day of the broker's timestamp."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    reasons = [BAD_EMAIL, BAD_AMOUNT, BAD_DATE]
+    per_day = tag_rejects(msg.landed_rows(messages)).groupBy(day.cast("string").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_landed"), *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
+    each = F.inline(F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("n_rejected")) for r in reasons]))
+    return per_day.select("day", "n_landed", each).select(
+        "day", "reason", "n_landed", "n_rejected", (F.col("n_rejected") / F.col("n_landed")).alias("reject_share"))
+
+
+def reject_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily reject share by rule, to spot senders getting worse."""
+    return reject_rates(topic(spark, root))
+
+
 def as_utc_instant(wall_clock, session_tz: str):
     """A naive wall-clock time read as UTC, as a TIMESTAMP instant."""
     return F.convert_timezone(F.lit("UTC"), F.lit(session_tz), wall_clock).cast("timestamp")

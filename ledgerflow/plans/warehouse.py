@@ -20,7 +20,7 @@ from ledgerflow.operators import star
 from ledgerflow.operators.clean import clean_bronze, silver_rejects
 from ledgerflow.operators.star import GoldTables
 from ledgerflow.operators.taxonomy import Taxonomy
-from ledgerflow.plans import common
+from ledgerflow.plans import common, reports
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import read_table, table_path
 
@@ -199,6 +199,59 @@ def gold_export(spark: SparkSession, root: str) -> DataFrame:
                                  "dim_user": table_path(root, "user_prior")}, new_run_dir(spark, "export"))
 
 
+# -- tables by name -------------------------------------------------------------
+
+def register_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, str]:
+    """Make stored tables queryable by name with ``spark.sql``; returns a status per name.
+
+    Warehouse tables are read with their declared schemas.
+    """
+    told = {}
+    for name, path in paths.items():
+        try:
+            declared = schemas.WAREHOUSE_TABLES.get(name)
+            reader = spark.read if declared is None else spark.read.schema(declared)
+            reader.parquet(path).createOrReplaceTempView(name)
+            told[name] = "ok"
+        except Exception as exc:  # the other tables are still registered
+            spark.catalog.dropTempView(name)  # an older table must not answer in its place
+            told[name] = f"failed: {type(exc).__name__}"
+    return told
+
+
+def describe_tables(spark: SparkSession, paths: dict[str, str], rows: int = 5) -> DataFrame:
+    """Register tables, then count each and show some rows as JSON, in order of their names.
+
+    A table that can't be read is reported with its status and no count.
+    """
+    out = []
+    for position, (name, status) in enumerate(sorted(register_tables(spark, paths).items()), 1):
+        count = preview = None
+        if status == "ok":
+            try:
+                whole = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+                preview = [r[0] for r in spark.table(name).limit(rows).select(whole).collect()]
+                count = spark.table(name).count()
+            except Exception as exc:  # the other tables are still reported
+                count, preview, status = None, None, f"failed: {type(exc).__name__}"
+        out.append((position, name, count, preview, status))
+    return spark.createDataFrame(
+        out, "position int, table_name string, n_rows bigint, preview array<string>, status string")
+
+
+def report_tables_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse, register its six tables for SQL, and count and preview each."""
+    paths = build_warehouse(common.bronze(spark, root), common.taxonomy(spark, root), new_run_dir(spark, "named"))
+    return describe_tables(spark, {name: paths[name] for name in schemas.WAREHOUSE_TABLES})
+
+
+def build_spend_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return spend per period, currency and payer country."""
+    path = write_parquet(reports.spend_aggregates_of(common.gold(spark, root)),
+                         os.path.join(new_run_dir(spark, "aggregates"), "spend_aggregates"), schemas.SPEND_AGGREGATE)
+    return spark.read.schema(schemas.SPEND_AGGREGATE).parquet(path)
+
+
 # -- reports over the layers ---------------------------------------------------
 
 def layer_counts(bronze: DataFrame, silver: DataFrame, gold: GoldTables) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DecimalType,
     DoubleType,
     FloatType,
@@ -179,3 +180,11 @@ WAREHOUSE_TABLES = {
     "transaction_fact": TRANSACTION_FACT,
     "transaction_category_bridge": CATEGORY_BRIDGE,
 }
+
+# Spend per period, currency and payer country.
+SPEND_AGGREGATE = StructType([
+    StructField("level", StringType()), StructField("period", StringType()),
+    StructField("payment_currency", StringType()), StructField("all_countries", BooleanType()),
+    StructField("country", StringType()), StructField("n_transactions", LongType()),
+    StructField("n_payers", LongType()), StructField("total_amount", DecimalType(38, 2)),
+])

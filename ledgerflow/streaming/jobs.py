@@ -38,8 +38,11 @@ from ledgerflow.streaming.sources import parquet_stream
 BRONZE_FILE_ROWS = 100
 
 
-def _run(writer, available_now: bool = True) -> StreamingQuery:
-    if available_now:
+def _run(writer, available_now: bool = True, every: str | None = None) -> StreamingQuery:
+    """Start a query: on what is there now, or continuously, with a batch each ``every`` ("30 seconds")."""
+    if every:
+        writer = writer.trigger(processingTime=every)
+    elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
@@ -77,9 +80,12 @@ def read_update_log(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> D
 # -- landing ------------------------------------------------------------------
 
 def land_topic(messages: DataFrame, out_dir: str, checkpoint: str,
-               available_now: bool = True) -> StreamingQuery:
+               available_now: bool = True, every: str | None = None) -> StreamingQuery:
     """Land decodable messages as Bronze Parquet (at most 100 rows per file).
 
+    With ``every``, the query keeps running and writes what has arrived after
+    each such time, however little.
+
     Per batch, landed and skipped counts are published as observed metrics
     (``query.recentProgress[i]['observedMetrics']['decode']``).
     """
@@ -94,7 +100,7 @@ def land_topic(messages: DataFrame, out_dir: str, checkpoint: str,
                     .option("checkpointLocation", checkpoint)
                     .option("maxRecordsPerFile", BRONZE_FILE_ROWS)
                     .option("path", out_dir))
-    return _run(writer, available_now)
+    return _run(writer, available_now, every)
 
 
 def messages_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
