@@ -9,6 +9,7 @@ in double precision; a zero vector scores 0 against everything.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -16,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.vectors import as_doubles, dot, norm
-from ledgerflow.operators.taxonomy import let, sql_string
+from ledgerflow.operators.taxonomy import let
 
-MAX_CATEGORY_VECTORS = 500
+# All category vectors go to every task.
+MAX_VECTOR_VALUES = 4 << 20
 DEFAULT_THRESHOLD = 0.3
 DEFAULT_CAP = 3
 
@@ -31,10 +33,10 @@ class Prototypes:
 
     @staticmethod
     def from_frame(df: DataFrame, vector_col: str = "vector") -> "Prototypes":
-        got = (df.select("ordinal", "category", vector_col).orderBy("ordinal")
-                 .limit(MAX_CATEGORY_VECTORS + 1).collect())
-        if len(got) > MAX_CATEGORY_VECTORS:
-            raise ValueError(f"more than {MAX_CATEGORY_VECTORS} category vectors")
+        values = df.agg(F.sum(F.size(vector_col))).first()[0] or 0
+        if values > MAX_VECTOR_VALUES:
+            raise ValueError(f"the category vectors have {values} values; at most {MAX_VECTOR_VALUES} fit")
+        got = df.select("ordinal", "category", vector_col).orderBy("ordinal").collect()
         rows = []
         for r in got:
             vec = tuple(float(x) for x in (r[vector_col] or []))
@@ -42,13 +44,10 @@ class Prototypes:
         return Prototypes(tuple(rows))
 
     def literal(self) -> Column:
-        """All prototypes as one literal array, built from a single SQL literal."""
-        items = []
-        for o, c, v, n in self.rows:
-            vec = ", ".join(double_literal(x) for x in v)
-            items.append(f"named_struct('ordinal', {int(o)}, 'category', {sql_string(c)}, "
-                         f"'vector', CAST(array({vec}) AS ARRAY<DOUBLE>), 'norm', {double_literal(n)})")
-        return F.expr(f"array({', '.join(items)})")
+        """All prototypes as one literal array, parsed from one JSON text while planning."""
+        rows = [{"ordinal": o, "category": c, "vector": v, "norm": n} for o, c, v, n in self.rows]
+        return F.from_json(F.lit(json.dumps(rows)),
+                           "array<struct<ordinal:int,category:string,vector:array<double>,norm:double>>")
 
     def similarities(self, vector: Column) -> Column:
         """array<struct<ordinal, category, similarity>> for one text vector."""
@@ -62,13 +61,6 @@ class Prototypes:
         return let(as_doubles(vector), score)
 
 
-def double_literal(x: float) -> str:
-    """A SQL double literal of exactly ``x`` (NaN and infinities included)."""
-    if math.isfinite(x):
-        return repr(float(x)) + "D"
-    return f"CAST('{'NaN' if math.isnan(x) else ('Infinity' if x > 0 else '-Infinity')}' AS DOUBLE)"
-
-
 def ranked(sims: Column) -> Column:
     """Similarities sorted best first, ties to the lower ordinal."""
     keyed = F.transform(sims, lambda s: F.struct((-s["similarity"]).alias("k"),

@@ -83,7 +83,12 @@ def _get(kind: str, arg) -> object:
 
 def encode_column(text: Column, model_dir: str | None = None, dim: int = 48,
                   batch_size: int = 32) -> Column:
-    """array<float> vectors of ``text``, batched through a pandas UDF."""
+    """array<float> vectors of ``text``, batched through a pandas UDF.
+
+    Text hashes are only used if no model is named.
+    """
+    if model_dir and not encoder_available(model_dir):
+        raise ValueError(f"no model.onnx in {model_dir}")
     kind, arg = ("onnx", model_dir) if encoder_available(model_dir) else ("hash", dim)
 
     @F.pandas_udf(ArrayType(FloatType()))

@@ -1,8 +1,7 @@
 """The spending taxonomy and the keyword classifier as column expressions.
 
-The taxonomy is a small ordered table (a few dozen categories that does not
-grow with the data).  It is read once, checked against a hard size bound and
-embedded in the plan as one literal array, so classifying a row is a single
+The taxonomy is an ordered table that does not grow with the data.  It is read
+once, after a check that it fits in memory, and embedded in the plan as one literal array, so classifying a row is a single
 JVM expression: per category, count the keywords found as substrings.  No
 join, no shuffle and no Python worker is involved, and the expression stays
 the same size whatever the taxonomy holds.
@@ -10,15 +9,15 @@ the same size whatever the taxonomy holds.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hard bound on taxonomy rows turned into expressions; larger taxonomies are
-# rejected instead of silently bloating every plan.
-MAX_TAXONOMY_ROWS = 500
-MAX_TAXONOMY_KEYWORDS = 5000
+# The whole taxonomy goes to every task; a table over this size is no taxonomy.
+MAX_TAXONOMY_BYTES = 64 << 20
+_LITERAL = "array<struct<ordinal:int,category:string,keywords:array<string>>>"
 
 
 @dataclass(frozen=True)
@@ -36,32 +35,25 @@ class Taxonomy:
 
     @staticmethod
     def from_frame(df: DataFrame) -> "Taxonomy":
-        """Read a (ordinal, category, keywords) table, bounded in size."""
-        rows = (df.select("ordinal", "category", "keywords")
-                  .orderBy("ordinal").limit(MAX_TAXONOMY_ROWS + 1).collect())
-        if len(rows) > MAX_TAXONOMY_ROWS:
-            raise ValueError(f"taxonomy holds more than {MAX_TAXONOMY_ROWS} categories")
-        cats = tuple(Category(int(r["ordinal"]), r["category"],
-                              tuple(k for k in (r["keywords"] or []) if k is not None))
-                     for r in rows)
-        if sum(len(c.keywords) for c in cats) > MAX_TAXONOMY_KEYWORDS:
-            raise ValueError(f"taxonomy holds more than {MAX_TAXONOMY_KEYWORDS} keywords")
-        return Taxonomy(cats)
+        """Read a (ordinal, category, keywords) table that fits in memory."""
+        rows = df.select("ordinal", "category", "keywords")
+        size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        if size > MAX_TAXONOMY_BYTES:
+            raise ValueError(f"the taxonomy has {size} bytes; at most {MAX_TAXONOMY_BYTES} fit")
+        return Taxonomy(tuple(
+            Category(int(r["ordinal"]), r["category"], tuple(k for k in (r["keywords"] or []) if k is not None))
+            for r in rows.orderBy("ordinal").collect()))
 
     # -- expressions ---------------------------------------------------------
 
     def literal(self) -> Column:
         """The taxonomy as one literal array<struct<ordinal, category, keywords>>.
 
-        Built from a single SQL literal so that planning costs one call
-        however many categories and keywords there are.
+        Parsed from one JSON text while planning, which takes one call however
+        many categories and keywords there are.
         """
-        items = []
-        for c in self.categories:
-            kws = ", ".join(sql_string(k) for k in c.keywords)
-            items.append(f"named_struct('ordinal', {int(c.ordinal)}, 'category', "
-                         f"{sql_string(c.name)}, 'keywords', CAST(array({kws}) AS ARRAY<STRING>))")
-        return F.expr(f"array({', '.join(items)})")
+        rows = [{"ordinal": c.ordinal, "category": c.name, "keywords": c.keywords} for c in self.categories]
+        return F.from_json(F.lit(json.dumps(rows)), _LITERAL)
 
     def _scores_of(self, t: Column) -> Column:
         return F.transform(self.literal(), lambda c: F.size(
@@ -99,11 +91,6 @@ class Taxonomy:
             F.element_at(scores, i + 1).alias("score")))
 
 
-def sql_string(value: str) -> str:
-    """A SQL string literal holding exactly ``value``."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
     return F.element_at(F.transform(F.array(value), body), 1)

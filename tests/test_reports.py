@@ -7,7 +7,9 @@ from decimal import Decimal
 import pytest
 
 from ledgerflow import schemas
+from ledgerflow.operators.keywords import keyword_labels
 from ledgerflow.operators.star import GoldTables
+from ledgerflow.operators.taxonomy import Taxonomy
 from ledgerflow.plans import reports, topic, warehouse
 from ledgerflow.streaming import jobs
 
@@ -91,3 +93,11 @@ def test_landing_writes_a_small_batch_after_its_time(spark, tmp_path):
         assert query.isActive and spark.read.parquet(out).count() == 1
     finally:
         query.stop()
+
+
+def test_large_taxonomy(spark):
+    rows = [(i, f"c'{i}\\", [f"word{i:04d}x{j}" for j in range(10)] + [None]) for i in range(700)]
+    taxonomy = Taxonomy.from_frame(spark.createDataFrame(rows, "ordinal int, category string, keywords array<string>"))
+    texts = spark.createDataFrame([("word0699x3 word0002x1 word0699x4",), ("word0001x1 word0650x9",), ("",)], "text string")
+    assert {r.text: r.labels for r in keyword_labels(texts, taxonomy).collect()} == {
+        "word0699x3 word0002x1 word0699x4": ["c'699\\"], "word0001x1 word0650x9": ["c'1\\", "c'650\\"], "": []}
