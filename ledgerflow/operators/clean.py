@@ -37,7 +37,7 @@ def _reason(typed: DataFrame) -> Column:
              .when(F.col("_date").isNull(), F.lit(BAD_DATE)))
 
 
-def silver_select(typed: DataFrame) -> DataFrame:
+def silver_select(typed: DataFrame, *more: Column) -> DataFrame:
     cols = []
     for c in SILVER_COLUMNS:
         if c == "amount":
@@ -46,7 +46,7 @@ def silver_select(typed: DataFrame) -> DataFrame:
             cols.append(F.col("_date").alias("transaction_date"))
         else:
             cols.append(F.col(c))
-    return typed.select(*cols)
+    return typed.select(*cols, *more)
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:
@@ -87,6 +87,29 @@ def silver_rejects(bronze: DataFrame) -> DataFrame:
                     "amount", "transaction_date", "reason"))
 
 
+def checked_rows(bronze: DataFrame) -> DataFrame:
+    """Every Bronze row typed as in Silver, with ``reason``: the first failing rule, or null if kept.
+
+    ``raw_amount`` and ``raw_date`` hold what a rejected row had there.
+    """
+    rejected = F.col("reason").isNotNull()
+    return silver_select(tag_rejects(bronze), F.col("reason"),
+                         F.when(rejected, F.col("amount")).alias("raw_amount"),
+                         F.when(rejected, F.col("transaction_date")).alias("raw_date"))
+
+
+def kept_of(checked: DataFrame) -> DataFrame:
+    """The Silver rows among :func:`checked_rows`, with any further columns."""
+    return checked.where(F.col("reason").isNull()).drop("reason", "raw_amount", "raw_date")
+
+
+def rejects_of(checked: DataFrame) -> DataFrame:
+    """The same rows as :func:`silver_rejects`, from :func:`checked_rows`."""
+    return checked.where(F.col("reason").isNotNull()).select(
+        "arrival_seq", "file_path", "transaction_id", "email", F.col("raw_amount").alias("amount"),
+        F.col("raw_date").alias("transaction_date"), "reason")
+
+
 def file_quality_rates(bronze: DataFrame) -> DataFrame:
     """Per landed file: rows, rows kept and rows lost to each rule."""
     tagged = tag_rejects(bronze).select("file_path", "reason")

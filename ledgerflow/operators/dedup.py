@@ -30,6 +30,17 @@ def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return grouped.select(*keys, *[F.col("_first")[v].alias(v) for v in values], *extra_names)
 
 
+def first_values_by_key(df: DataFrame, key: str, values: Sequence[str], at: str) -> DataFrame:
+    """One row per ``key``, where the key is a hash of ``values``: the values with the smallest ``at``.
+
+    Rows are first grouped by their values, which needs no sort.  Only tuples
+    whose keys collide are left to compare, by first arrival and then by value.
+    """
+    tuples = df.groupBy(key, *values).agg(F.min(at).alias(at))
+    first = F.array_min(F.collect_list(F.struct(at, *values))).alias("_first")
+    return tuples.groupBy(key).agg(first).select(key, *[F.col("_first")[v].alias(v) for v in values])
+
+
 def distinct_rows(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """Distinct rows over every column but ``ignore`` (nulls compare equal)."""
     cols = [c for c in df.columns if c not in set(ignore)]

@@ -8,7 +8,8 @@ plans can run independently or be loaded incrementally.
 Rules shared by all builders:
 
 * the first row for a key wins, "first" meaning lowest (arrival_seq,
-  file_path); see :func:`ledgerflow.operators.dedup.first_by_key`;
+  file_path); see :func:`ledgerflow.operators.dedup.first_by_key`.  Payment and
+  category keys are hashes of their values, so only collisions need that order;
 * dimensions take every Silver row with a non-null key;
 * the fact table and the bridge take only fact-eligible rows: non-null
   transaction and user ids and a finite amount below 10^16.  The rest are
@@ -28,7 +29,7 @@ from ledgerflow.functions.keys import (
 )
 from ledgerflow.functions.parsing import finite_below
 from ledgerflow.functions.text import classifier_text
-from ledgerflow.operators.dedup import first_by_key
+from ledgerflow.operators.dedup import first_by_key, first_values_by_key
 from ledgerflow.operators.taxonomy import Taxonomy
 
 ARRIVAL_ORDER = ["arrival_seq", "file_path"]
@@ -74,12 +75,12 @@ def build_dim_payment(silver: DataFrame) -> DataFrame:
     keyed = silver.select(
         payment_key(F.col("transaction_type"), F.col("currency"),
                     F.col("payment_method")).alias("payment_id"),
-        *ARRIVAL_ORDER,
+        "arrival_seq",
         F.col("transaction_type").alias("payment_type"),
         F.col("currency").alias("payment_currency"),
         "payment_method")
-    return first_by_key(keyed, ["payment_id"], ARRIVAL_ORDER,
-                        ["payment_type", "payment_currency", "payment_method"])
+    return first_values_by_key(keyed, "payment_id", ["payment_type", "payment_currency", "payment_method"],
+                               "arrival_seq")
 
 
 def label_rows(df: DataFrame, taxonomy: Taxonomy, out: str = "labels") -> DataFrame:
@@ -93,18 +94,21 @@ def category_links(labeled: DataFrame, *keep: str) -> DataFrame:
     return exploded.withColumn("category_id", category_key(F.col("category"), F.col("merchant")))
 
 
-def build_dim_category(silver: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """One row per (keyword category, raw merchant) seen among Silver rows.
+def dim_category_of(labeled: DataFrame) -> DataFrame:
+    """One row per (keyword category, raw merchant) seen among labelled Silver rows.
 
-    Rows are labelled where they are (no shuffle), exploded, and reduced per
-    key with a map-side combine; a colliding key keeps the pair seen first.
+    Labels are exploded and reduced per pair with a map-side combine; a
+    colliding key keeps the pair seen first.
     """
-    rows = silver.select(*ARRIVAL_ORDER, "description", "merchant")
-    links = category_links(label_rows(rows, taxonomy), *ARRIVAL_ORDER)
-    dim = first_by_key(links, ["category_id"], ARRIVAL_ORDER, ["category", "merchant"])
+    links = category_links(labeled, "arrival_seq")
+    dim = first_values_by_key(links, "category_id", ["category", "merchant"], "arrival_seq")
     return dim.select("category_id", F.col("category").alias("category_type"), "merchant")
 
 
+def build_dim_category(silver: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    return dim_category_of(label_rows(silver, taxonomy))
+
+
 # -- fact and bridge ----------------------------------------------------------
 
 def fact_reason() -> Column:
@@ -166,16 +170,19 @@ def with_first_seen(name: str, silver: DataFrame, table: DataFrame) -> DataFrame
     return table.withColumn("first_seen", F.lit(None))
 
 
-def build_category_bridge(silver: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Distinct (transaction, category key) links from every eligible row.
+def category_bridge_of(labeled: DataFrame) -> DataFrame:
+    """Distinct (transaction, category key) links from every eligible labelled row.
 
     Resends that the fact table ignores still add their labels here.
     """
-    rows = fact_eligible(silver).select("transaction_id", "description", "merchant")
-    links = category_links(label_rows(rows, taxonomy), "transaction_id")
+    links = category_links(fact_eligible(labeled), "transaction_id")
     return links.select("transaction_id", "category_id").distinct()
 
 
+def build_category_bridge(silver: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    return category_bridge_of(label_rows(silver, taxonomy))
+
+
 @dataclass
 class GoldTables:
     """The six warehouse tables (as DataFrames, stored or computed)."""
@@ -200,11 +207,16 @@ class GoldTables:
 
 def build_star_schema(silver: DataFrame, taxonomy: Taxonomy) -> GoldTables:
     """All six tables as plans over the same Silver rows."""
+    return star_schema_of(label_rows(silver, taxonomy))
+
+
+def star_schema_of(silver: DataFrame) -> GoldTables:
+    """All six tables as plans over Silver rows that have their ``labels``."""
     return GoldTables(
         dim_user=build_dim_user(silver),
         dim_date=build_dim_date(silver),
         dim_payment=build_dim_payment(silver),
-        dim_category=build_dim_category(silver, taxonomy),
+        dim_category=dim_category_of(silver),
         transaction_fact=build_transaction_fact(silver),
-        transaction_category_bridge=build_category_bridge(silver, taxonomy),
+        transaction_category_bridge=category_bridge_of(silver),
     )

@@ -135,16 +135,16 @@ class IncrementalWarehouse:
     def load(self, silver: DataFrame, taxonomy: Taxonomy, load_id: str) -> dict[str, DataFrame]:
         """Insert new keys into every table: dimensions, then fact, then bridge.
 
-        The load's Silver rows are persisted once (``silver/load_id=<id>``) and
-        read back, so the six table plans share one validated input instead of
-        re-deriving it.  Keys of the base tables keep their stored row; of
+        The load's Silver rows are persisted once, with their labels
+        (``silver/load_id=<id>``), and read back, so the six table plans share one
+        validated and classified input.  Keys of the base tables keep their stored row; of
         loaded rows the earliest arrival counts.  Fact rejects are written apart.  Returns the
         inserted rows.
         """
         silver_path = os.path.join(self.out_dir, "silver", f"load_id={load_id}")
-        write_parquet(silver, silver_path, schemas.SILVER_TXN)
-        silver = silver.sparkSession.read.schema(schemas.SILVER_TXN).parquet(silver_path)
-        gold = star.build_star_schema(silver, taxonomy)
+        write_parquet(star.label_rows(silver, taxonomy), silver_path, schemas.LABELED_SILVER)
+        silver = silver.sparkSession.read.schema(schemas.LABELED_SILVER).parquet(silver_path)
+        gold = star.star_schema_of(silver)
         inserted = {}
         for name, df in gold.items():
             inserted[name] = self.tables[name].insert(star.with_first_seen(name, silver, df), load_id)

@@ -105,7 +105,7 @@ def facts_with_merchant(silver: DataFrame) -> DataFrame:
     """Fact rows plus the raw merchant of the Silver row each was built from."""
     first = star.first_eligible_rows(star.fact_eligible(silver),
                                      star.FACT_SOURCE_VALUES + ["merchant"])
-    return star.fact_columns(first).join(first.select("transaction_id", "merchant"), "transaction_id")
+    return star.fact_columns(first, "merchant")
 
 
 def top_merchants_by_spend_of(facts: DataFrame, n: int = 20) -> DataFrame:
@@ -255,7 +255,7 @@ def refund_ratio_by_payer_of(gold: GoldTables) -> DataFrame:
 
 def spend_by_category_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly spend and transaction count per spending category."""
-    return spend_by_category_month_of(common.gold(spark, root))
+    return spend_by_category_month_of(common.labeled_gold(spark, root))
 
 
 def spend_by_payer(spark: SparkSession, root: str) -> DataFrame:
@@ -285,32 +285,32 @@ def top_merchants_by_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def merchant_category_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Transactions per category dimension row (category and merchant)."""
-    return merchant_category_matrix_of(common.gold(spark, root))
+    return merchant_category_matrix_of(common.labeled_gold(spark, root))
 
 
 def spend_by_category_merchant_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly spend per category and raw merchant; a fact counts in full in each of its categories."""
-    return spend_by_category_merchant_month_of(common.gold(spark, root))
+    return spend_by_category_merchant_month_of(common.labeled_gold(spark, root))
 
 
 def labels_per_transaction(spark: SparkSession, root: str) -> DataFrame:
     """How many facts carry 0, 1, 2, ... spending categories."""
-    return labels_per_transaction_of(common.gold(spark, root))
+    return labels_per_transaction_of(common.labeled_gold(spark, root))
 
 
 def category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """How often two categories are assigned to the same transaction."""
-    return category_cooccurrence_of(common.gold(spark, root))
+    return category_cooccurrence_of(common.labeled_gold(spark, root))
 
 
 def payer_category_share(spark: SparkSession, root: str) -> DataFrame:
     """Each payer's spend per category as a share of the payer's total."""
-    return payer_category_share_of(common.gold(spark, root))
+    return payer_category_share_of(common.labeled_gold(spark, root))
 
 
 def amount_outliers_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Transactions more than three standard deviations above their category mean."""
-    return amount_outliers_by_category_of(common.gold(spark, root))
+    return amount_outliers_by_category_of(common.labeled_gold(spark, root))
 
 
 def approx_amount_percentiles(spark: SparkSession, root: str) -> DataFrame:

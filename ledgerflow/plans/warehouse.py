@@ -1,7 +1,7 @@
 """Warehouse jobs: build, verify, export and audit the star schema.
 
-The full build persists Silver first (cutting lineage), then loads the
-dimensions, the fact rejects, the fact table and the bridge, each as Parquet
+The full build first stores every landed row once, checked and labelled
+(cutting lineage), then loads the dimensions, the fact rejects, the fact table and the bridge, each as Parquet
 with its declared schema, and finally verifies keys and references on the
 written tables before reporting row counts.
 """
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from ledgerflow import schemas
 from ledgerflow.functions.keys import key_text, hash_key
 from ledgerflow.operators import star
-from ledgerflow.operators.clean import clean_bronze, silver_rejects
+from ledgerflow.operators.clean import checked_rows, kept_of, rejects_of
 from ledgerflow.operators.star import GoldTables
 from ledgerflow.operators.taxonomy import Taxonomy
 from ledgerflow.plans import common, reports
@@ -111,21 +111,22 @@ def verify_warehouse(tables: dict[str, DataFrame]) -> None:
 # -- full build ---------------------------------------------------------------
 
 def build_warehouse(bronze: DataFrame, taxonomy: Taxonomy, out_dir: str) -> dict[str, str]:
-    """Validate all landed rows and write Silver, rejects and the six tables.
+    """Validate all landed rows and write them, the rejects and the six tables.
 
-    Returns table name -> written path.  Silver is written first and read back,
-    so the six table plans share one scan of typed rows instead of each
-    re-validating Bronze.
+    Returns table name -> written path.  Bronze is scanned once: ``checked``
+    holds each row typed, with its labels and the rule it fails, and the other
+    tables are built from there.
     """
     spark = bronze.sparkSession
-    paths = {"silver": os.path.join(out_dir, "silver"),
+    paths = {"checked": os.path.join(out_dir, "checked"),
              "silver_rejects": os.path.join(out_dir, "silver_rejects"),
              "fact_rejects": os.path.join(out_dir, "fact_rejects")}
-    write_parquet(clean_bronze(bronze), paths["silver"], schemas.SILVER_TXN)
-    write_parquet(silver_rejects(bronze), paths["silver_rejects"], schemas.SILVER_REJECT)
-    silver = spark.read.schema(schemas.SILVER_TXN).parquet(paths["silver"])
+    write_parquet(star.label_rows(checked_rows(bronze), taxonomy), paths["checked"], schemas.CHECKED_TXN)
+    checked = spark.read.schema(schemas.CHECKED_TXN).parquet(paths["checked"])
+    write_parquet(rejects_of(checked), paths["silver_rejects"], schemas.SILVER_REJECT)
+    silver = kept_of(checked)
 
-    gold = star.build_star_schema(silver, taxonomy)
+    gold = star.star_schema_of(silver)
     write_parquet(star.fact_rejects(silver), paths["fact_rejects"], schemas.FACT_REJECT)
     for name, df in gold.items():  # dimensions first, then fact, then bridge
         paths[name] = write_parquet(df, os.path.join(out_dir, name), schemas.WAREHOUSE_TABLES[name])
@@ -268,9 +269,8 @@ def layer_counts(bronze: DataFrame, silver: DataFrame, gold: GoldTables) -> Data
 
 def layer_report(spark: SparkSession, root: str) -> DataFrame:
     """Row and file counts of every lake layer and warehouse table after a full build."""
-    b = common.bronze(spark, root)
-    s = clean_bronze(b)
-    return layer_counts(b, s, star.build_star_schema(s, common.taxonomy(spark, root)))
+    silver = common.labeled_silver(spark, root)
+    return layer_counts(common.bronze(spark, root), silver, star.star_schema_of(silver))
 
 
 # -- builders as jobs ---------------------------------------------------------

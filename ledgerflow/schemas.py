@@ -82,6 +82,17 @@ SILVER_TXN = StructType([
     StructField("payment_method", StringType()),
 ])
 
+# Silver rows with the keyword categories of their text.
+LABELED_SILVER = StructType([*SILVER_TXN.fields, StructField("labels", ArrayType(StringType()))])
+
+# Every landed row, typed and labelled, with the rule it fails.
+CHECKED_TXN = StructType([
+    *LABELED_SILVER.fields,
+    StructField("reason", StringType()),
+    StructField("raw_amount", StringType()),
+    StructField("raw_date", StringType()),
+])
+
 SILVER_REJECT = StructType([
     StructField("arrival_seq", LongType()),
     StructField("file_path", StringType()),

@@ -9,7 +9,8 @@ from ledgerflow import schemas
 from ledgerflow.functions.keys import minute_key
 from ledgerflow.functions.parsing import parse_transaction_date
 from ledgerflow.operators import messages as msg
-from ledgerflow.operators.clean import clean_bronze
+from ledgerflow.operators.clean import clean_bronze, kept_of, silver_rejects
+from ledgerflow.operators.dedup import first_values_by_key
 from ledgerflow.plans import embeddings, incremental, warehouse
 from ledgerflow.plans.common import taxonomy
 from ledgerflow.sources.tables import read_table
@@ -90,3 +91,25 @@ def test_export_goes_on_after_an_unreadable_table(spark, tmp_path):
 def test_auto_classify_labels_every_row_without_an_encoder(spark, data_dir):
     got = embeddings.auto_classify(spark, os.path.join(data_dir, "odd"))
     assert got.where("labels is null or mode <> 'keyword'").count() == 0 < got.count()
+
+
+def test_payment_and_category_dimensions_need_no_sort(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    for build in (warehouse.build_dim_payment, warehouse.build_dim_category):
+        assert "Sort" not in build(spark, root)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_colliding_values_resolve_to_the_first_seen(spark):
+    df = spark.createDataFrame([(1, "ab", "c", 7), (1, "a", "bc", 5), (1, "ab", "c", 9), (2, None, "x", 8)],
+                               "k int, a string, b string, seq long")
+    assert sorted(map(tuple, first_values_by_key(df, "k", ["a", "b"], "seq").collect())) == [(1, "a", "bc"), (2, None, "x")]
+
+
+def test_warehouse_build_checks_each_row_once(spark, data_dir, tmp_path):
+    bronze = read_table(spark, os.path.join(data_dir, "odd"), "bronze_txn")
+    paths = warehouse.build_warehouse(bronze, taxonomy(spark, os.path.join(data_dir, "odd")), str(tmp_path / "w"))
+    checked = spark.read.parquet(paths["checked"])
+    assert checked.count() == bronze.count()
+    kept = kept_of(checked).drop("labels")
+    assert rows(kept) == rows(clean_bronze(bronze).select(kept.columns))
+    assert rows(spark.read.parquet(paths["silver_rejects"])) == rows(silver_rejects(bronze))
