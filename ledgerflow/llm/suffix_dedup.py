@@ -22,10 +22,11 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm import exchange
-from ledgerflow.llm.textarrays import byte_values, covered, distinct, runs, span_hash, text_bytes, windows
+from ledgerflow.llm.textarrays import byte_values, covered, distinct, runs, span_hash, text_bytes
 
 SEED = 24
 STRETCH = "home int, bucket int, hashes binary, wholes binary, docs binary, sizes binary, text binary"
+_SLICE = 1 << 20  # bytes of text that are hashed at a time
 _ARRAY_BYTES = 2 << 20  # of text that one suffix array covers, unless a single minimiser has more
 
 
@@ -37,30 +38,35 @@ class _Home:
         order = np.argsort(docs, kind="stable")
         self.table, self.docs = table.take(pa.array(order)), docs[order]
         self.data, self.bounds = text_bytes(self.table["text"])
-        at = windows(self.bounds, length)
-        size = len(self.data) - SEED + 1
-        if not len(at):
-            self.start = self.end = self.row = np.zeros(0, np.int64)
-            self.seed = self.whole = np.zeros(0, np.uint64)
-            return
-        seeds = np.arange(size)
-        values = byte_values(self.data)
-        hashes = span_hash(values, seeds, seeds + SEED)
-        # the smallest hash in each window, and of equal ones the leftmost, whose place fills the low bits
-        bits = np.uint64(max(1, int(size).bit_length()))
-        least = (hashes >> bits << bits) | seeds.astype(np.uint64)
-        width, have = length - SEED + 1, 1
-        while have < width:
-            step = min(have, width - have)
-            least = np.minimum(least[:-step], least[step:])
-            have += step
-        place = (least[at] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        new = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
-        last = np.append(new[1:], len(at)) - 1
-        self.start, self.end = at[new], at[last] + length
-        self.seed = exchange.coarse(hashes[place[new]])
+        slices = [_slice_stretches(self.data, self.bounds, length, a) for a in range(0, max(1, len(self.data)), _SLICE)]
+        self.start, self.end, self.seed, self.whole = map(np.concatenate, zip(*slices))
         self.row = np.searchsorted(self.bounds, self.start, "right") - 1
-        self.whole = span_hash(values, self.start, self.end)
+
+
+def _slice_stretches(data: np.ndarray, bounds: np.ndarray, length: int, a: int) -> tuple[np.ndarray, ...]:
+    """Start, end, minimiser and hash of the stretches whose windows start in the slice at ``a``.
+
+    A stretch that crosses into the next slice goes on there as another one.
+    """
+    low, high = np.maximum(bounds[:-1], a), np.minimum(bounds[1:] - length + 1, a + _SLICE)
+    at = runs(low, np.maximum(high - low, 0)) - a
+    if not len(at):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    values = byte_values(data[a:a + _SLICE + length])
+    seeds = np.arange(len(values) - SEED + 1)
+    hashes = span_hash(values, seeds, seeds + SEED)
+    # the smallest hash in each window, and of equal ones the leftmost, whose place fills the low bits
+    bits = np.uint64((_SLICE + length).bit_length())
+    least = (hashes >> bits << bits) | seeds.astype(np.uint64)
+    width, have = length - SEED + 1, 1
+    while have < width:
+        step = min(have, width - have)
+        least = np.minimum(least[:-step], least[step:])
+        have += step
+    place = (least[at] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    new = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
+    start, end = at[new], at[np.append(new[1:], len(at)) - 1] + length
+    return start + a, end + a, exchange.coarse(hashes[place[new]]), span_hash(values, start, end)
 
 
 def remove_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:

@@ -1,5 +1,6 @@
 """Near-duplicates, repeated passages and copied bytes against brute force."""
 
+import random
 import re
 
 import pytest
@@ -85,3 +86,10 @@ def test_components_of_a_long_chain(spark):
 @pytest.mark.parametrize("operator", [simhash.near_duplicates, substring_dedup.remove_repeats, suffix_dedup.remove_copies])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_copy_of_a_very_long_text_goes_whole(spark):
+    text = "".join(random.Random(3).choices("abcdefghij klmnop", k=1_500_000))  # made-up text, over one slice
+    docs = spark.createDataFrame([(1, text), (2, "0123456789" * 3 + text)], "doc_id long, text string")
+    got = {r[0]: r[1:] for r in suffix_dedup.remove_copies(docs).select("doc_id", "n_removed", "n_spans").collect()}
+    assert got == {1: (0, 0), 2: (len(text), 1)}
