@@ -3,12 +3,13 @@
 A word's probability is that of its class after the previous word's class,
 times its share of the class.  Classes are found by exchange clustering: each
 word in turn moves to the class that raises the training text's likelihood
-most.  The most frequent words are clustered, all other words form one class,
-and the end of a text has a class of its own.
+most.  The most frequent words start, in several rounds; then every other word
+moves to its best class, judged by the classes before and after it.  The end
+of a text has a class of its own.
 
 Word counts cover the whole training text.  Only tables whose size is set by
-the number of clustered words and classes are sent to every task; the counts
-of all other words are looked up by exchange.
+the number of starting words and classes are sent to every task; the counts
+and classes of all other words are looked up by exchange.
 """
 
 from __future__ import annotations
@@ -18,24 +19,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import exchange
 from ledgerflow.llm.textarrays import LOWER, byte_values, distinct, runs, span_hash, text_bytes, word_spans
 
-END, OTHER = 0, 1  # symbols, and classes, of the end of a text and of words that aren't clustered
+END, OTHER = 0, 1  # symbols, and classes, of the end of a text and of words that have no class yet
 _END_HASH = np.uint64(1)
 _BLOCKS = 64
 COUNTS = "bucket int, hashes binary, counts binary"
+WORDS = COUNTS + ", classes binary"
 
 
 class ClassModel(NamedTuple):
     tokens: int  # in the training text, ends included
     types: int
-    hashes: np.ndarray  # clustered words, sorted by hash, and the end
+    hashes: np.ndarray  # the most frequent words, sorted
     counts: np.ndarray
-    classes: np.ndarray  # class of each of these
+    classes: np.ndarray  # of the end, of words without a class, and of each of these
     log_next: np.ndarray  # log10 probability of a class (column) after another (row); the last of each is for unseen words
     log_share: np.ndarray  # log10 of what a class's counts, plus one each, add up to
 
@@ -95,10 +98,11 @@ def _octave(counts: np.ndarray) -> np.ndarray:
     return (8 * np.log2(counts)).astype(np.int64)
 
 
-def _frequent(words: DataFrame, most: int) -> tuple[int, int, np.ndarray, np.ndarray]:
-    """Tokens, types, and the hashes and counts of at most ``most`` of the most frequent words.
+def _frequent(words: DataFrame, most: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Tokens, and the hashes and counts of the ``most`` most frequent words, the end not among them.
 
-    Words are taken by steps of frequency, as many whole steps as fit.
+    Words are taken by steps of frequency; of the last step, which may hold
+    any number of words, those with the smallest hashes are looked at.
     """
     def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,20 +114,25 @@ def _frequent(words: DataFrame, most: int) -> tuple[int, int, np.ndarray, np.nda
     rows = (words.select("counts").mapInArrow(steps, "step long, types long, tokens long")
             .groupBy("step").agg(F.sum("types").alias("types"), F.sum("tokens").alias("tokens")).toPandas()
             .sort_values("step", ascending=False))
-    fits = rows["types"].cumsum() <= most
-    least = int(rows["step"][fits].min()) if fits.any() else 1 << 40
+    before = rows["types"].cumsum() - rows["types"]
+    last = rows[before <= most].tail(1)  # one of them may be the end
+    least = int(last["step"].sum())
+    share = min(1.0, (2 * (most - before[last.index].sum()) + 50) / max(last["types"].sum(), 1))
+    below = np.uint64(int(share * (2**64 - 2**12)))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key = np.concatenate([exchange.unpack(x) for x in batch.column(0).to_pylist()]).view(np.int64)
             count = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64)
-            often = _octave(count) >= least
+            step = _octave(count)
+            often = ((step > least) | (step == least) & (key.view(np.uint64) <= below)) & (key != _END_HASH.view(np.int64))
             yield pa.record_batch([pa.array(key[often]), pa.array(count[often])], names=["key", "n"])
 
     top = words.select("hashes", "counts").mapInArrow(pick, "key long, n long").toPandas()
     key, count = top["key"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
-    order = np.argsort(key)
-    return int(rows["tokens"].sum()), int(rows["types"].sum()), key[order], count[order]
+    top = np.lexsort([key, -count])[:most]
+    order = top[np.argsort(key[top])]
+    return int(rows["tokens"].sum()), key[order], count[order]
 
 
 def _symbols(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -170,6 +179,14 @@ def _word_pairs(texts: DataFrame, known: np.ndarray, buckets: int) -> DataFrame:
         .groupBy("bucket").applyInArrow(whole, COUNTS), "word-pairs")
 
 
+def _table(rows: DataFrame, size: int) -> np.ndarray:
+    """The sums of ``n`` by place."""
+    rows = rows.groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(size, np.int64)
+    out[rows["at"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    return out
+
+
 def _class_pairs(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     """How often each class follows each other one."""
     size = len(classes)
@@ -185,10 +202,7 @@ def _class_pairs(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> np.n
         at = np.flatnonzero(total)
         yield pa.record_batch([pa.array(at), pa.array(total[at])], names=["at", "n"])
 
-    rows = blocks.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(n_classes**2, np.int64)
-    out[rows["at"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return out.reshape(n_classes, n_classes)
+    return _table(blocks.mapInArrow(count, "at long, n long"), n_classes**2).reshape(n_classes, n_classes)
 
 
 def _x_log_x(x: np.ndarray) -> np.ndarray:
@@ -255,7 +269,147 @@ def _exchanged(blocks: DataFrame, classes: np.ndarray, pairs: np.ndarray, turn:
     return out
 
 
-def _fitted(tokens_: int, types: int, hashes: np.ndarray, counts: np.ndarray, classes: np.ndarray,
+def _other_pairs(texts: DataFrame, known: np.ndarray, classes: np.ndarray, n_classes: int, most: int = 2_000_000) -> DataFrame:
+    """One row per ``most`` tokens: the words outside ``known``, and every pair with one of them.
+
+    In a pair, a number below ``n_classes`` is the class of a known word, and
+    any other one, less ``n_classes``, a place in the row's ``hashes``.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((known, classes))
+
+    def row(hashes: np.ndarray, home: int) -> pa.RecordBatch:
+        symbol = _symbols(hashes, shared.value[0])
+        kind, other = shared.value[1][symbol], symbol == OTHER
+        words, at = np.unique(hashes[other], return_inverse=True)
+        kind[other] = n_classes + at
+        before = np.append(END, kind[:-1])
+        own = np.maximum(before, kind) >= n_classes
+        pair, count = np.unique(before[own] * (n_classes + len(words)) + kind[own], return_counts=True)
+        return pa.record_batch([pa.array([home]), pa.array([exchange.pack(words)], pa.binary()),
+                                pa.array([exchange.pack(pair.astype(np.uint64))], pa.binary()),
+                                pa.array([count.astype(np.int32).tobytes()], pa.binary())], names=["home", "hashes", "pairs", "counts"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size, home = [], 0, TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                parts.append(tokens(batch.slice(at, 1000).column(0))[0])
+                size += len(parts[-1])
+                if size > most:
+                    yield row(np.concatenate(parts), home)
+                    parts, size, home = [], 0, home + 1
+        if size:
+            yield row(np.concatenate(parts), home)
+
+    return exchange.stored(texts.mapInArrow(pairs, "home long, hashes binary, pairs binary, counts binary"), "other-pairs")
+
+
+def best_classes(pairs: np.ndarray, left: np.ndarray, right: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    """:func:`best_class` of many words (rows), each on its own, among the classes that have words."""
+    def added(table: np.ndarray, beside: np.ndarray) -> np.ndarray:
+        """What each class (column) gains from a word's neighbours; equal counts of a class are worked out once."""
+        out = np.zeros(beside.shape)
+        word, kind = np.nonzero(beside)
+        if len(word):
+            cases, case = np.unique(beside[word, kind].astype(np.int64) * len(table) + kind, return_inverse=True)
+            count, beside_class = np.divmod(cases, len(table))
+            gain = _x_log_x(table[beside_class] + count[:, None]) - _x_log_x(table[beside_class])
+            begin = np.flatnonzero(np.diff(word, prepend=-1))
+            out[word[begin]] = np.add.reduceat(gain[case], begin)
+        return out
+
+    sizes, own = pairs.sum(1), np.diag(pairs)
+    corner = (_x_log_x(own + left + right + twice[:, None]) + _x_log_x(own) - _x_log_x(own + left) - _x_log_x(own + right))
+    total = (left.sum(1) + twice)[:, None]
+    gain = added(pairs, left) + added(pairs.T, right) + corner - 2 * (_x_log_x(sizes + total) - _x_log_x(sizes))
+    gain[:, sizes == 0] = -np.inf
+    gain[:, [END, OTHER]] = -np.inf
+    return gain.argmax(1)
+
+
+def _classified(words: DataFrame, others: DataFrame, known: np.ndarray, classes: np.ndarray, pairs: np.ndarray,
+                buckets: int) -> DataFrame:
+    """``words`` with every word's class.
+
+    Words outside ``known`` move at once, each to its best class beside the
+    known words' classes; neighbours that move too count as one class.
+    """
+    n_classes = len(pairs)
+    itself = n_classes  # stands for the class before a word that follows itself
+    bits = np.uint64((2 * n_classes + 1).bit_length())  # the lowest bits of a hash make room for a side and a class
+    shared = words.sparkSession.sparkContext.broadcast((known, classes))
+
+    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hashes, pair, count in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes, pair, count = exchange.unpack(hashes), exchange.unpack(pair).astype(np.int64), np.frombuffer(count, np.int32)
+                sides = np.divmod(pair, n_classes + len(hashes))
+                keys, counts = [], []
+                for side, (word, near) in enumerate([sides[::-1], sides]):
+                    own = (word >= n_classes) & ((word != near) | (side == 0))
+                    kind = np.where(near < n_classes, near, np.where(near == word, itself, OTHER))[own]
+                    keys.append(hashes[word[own] - n_classes] >> bits << bits | (2 * kind + side).astype(np.uint64))
+                    counts.append(count[own].astype(np.int64))
+                key, count = _summed(keys, counts)
+                rows = exchange.requests(0, key, count, buckets).drop(["home"]).rename_columns(["bucket", "hashes", "counts"])
+                yield from rows.combine_chunks().to_batches()
+
+    def move(counted: pa.Table, found: pa.Table) -> pa.Table:
+        hashes = exchange.hashes_of(counted)
+        kinds = shared.value[1][_symbols(hashes, shared.value[0])]
+        key, count = _summed([exchange.hashes_of(found)], [exchange.numbers_of(found, "counts")])
+        moving = np.flatnonzero((kinds == OTHER) & (hashes != _END_HASH))
+        word = np.searchsorted(hashes[moving] >> bits, key >> bits)
+        code = (key & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+        for at in range(0, len(moving), 2048):
+            a, b = np.searchsorted(word, [at, at + 2048])
+            size = min(2048, len(moving) - at)
+            near = np.bincount(((word[a:b] - at) * 2 + code[a:b] % 2) * (n_classes + 1) + code[a:b] // 2, count[a:b],
+                               size * 2 * (n_classes + 1)).reshape(size, 2, n_classes + 1)
+            kinds[moving[at:at + size]] = best_classes(pairs, near[:, 0, :-1], near[:, 1, :-1], near[:, 0, itself])
+        return counted.append_column("classes", pa.array([kinds.astype(np.int16).tobytes()], pa.binary()))
+
+    return exchange.stored(words.groupBy("bucket").cogroup(
+        others.select("hashes", "pairs", "counts").mapInArrow(beside, COUNTS).groupBy("bucket")).applyInArrow(move, WORDS), "word-classes")
+
+
+def _other_class_pairs(words: DataFrame, others: DataFrame, n_classes: int, buckets: int) -> np.ndarray:
+    """How often each class follows each other one in the pairs of ``others``."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for home, hashes in zip(*(c.to_pylist() for c in batch.columns)):
+                rows = exchange.requests(0, exchange.unpack(hashes), None, buckets).select(["bucket", "hashes"])
+                yield from rows.add_column(0, "home", pa.array(np.full(len(rows), home))).combine_chunks().to_batches()
+
+    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        known, kinds = exchange.hashes_of(counted), exchange.numbers_of(counted, "classes", np.int16)
+        found = [kinds[np.searchsorted(known, exchange.unpack(h))].tobytes() for h in asked["hashes"].to_pylist()]
+        return asked.select(["home", "bucket"]).append_column("classes", pa.array(found, pa.binary()))
+
+    def count(own: pa.Table, answers: pa.Table) -> pa.Table:
+        # buckets are ranges of hashes, so in their order the classes are in that of the hashes
+        kinds = np.append(np.arange(n_classes), exchange.numbers_of(answers.sort_by("bucket"), "classes", np.int16)).astype(np.int64)
+        first, second = np.divmod(exchange.unpack(own["pairs"][0].as_py()).astype(np.int64), len(kinds))
+        total = np.bincount(kinds[first] * n_classes + kinds[second], exchange.numbers_of(own, "counts", np.int32), n_classes**2).astype(np.int64)
+        at = np.flatnonzero(total)
+        return pa.table({"at": pa.array(at), "n": pa.array(total[at])})
+
+    answers = (others.select("home", "hashes").mapInArrow(ask, "home long, bucket int, hashes binary").groupBy("bucket")
+               .cogroup(words.groupBy("bucket")).applyInArrow(answer, "home long, bucket int, classes binary"))
+    return _table(others.groupBy("home").cogroup(answers.groupBy("home")).applyInArrow(count, "at long, n long"), n_classes**2).reshape(n_classes, -1)
+
+
+def _class_types(words: DataFrame, n_classes: int) -> np.ndarray:
+    """How many different words each class has."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int16), minlength=n_classes)
+            yield pa.record_batch([pa.array(np.arange(n_classes)), pa.array(total.astype(np.int64))], names=["at", "n"])
+
+    return _table(words.select("classes").mapInArrow(count, "at long, n long"), n_classes)
+
+
+def _fitted(tokens_: int, types: np.ndarray, hashes: np.ndarray, counts: np.ndarray, classes: np.ndarray,
             pairs: np.ndarray, weight: float) -> ClassModel:
     """Probabilities that add up to one, smoothed towards the add-one unigram model.
 
@@ -264,11 +418,8 @@ def _fitted(tokens_: int, types: int, hashes: np.ndarray, counts: np.ndarray, cl
     unseen words together have the mass of one word seen zero times.
     """
     n_classes = len(pairs)
-    share = np.bincount(classes[2:], counts + 1.0, n_classes)
     plain = pairs.sum(0).astype(float)
-    share[END] = plain[END] + 1 if plain[END] else 0
-    others = types - len(counts) - bool(plain[END])
-    share[OTHER] = plain[OTHER] + others
+    share, types = plain + types, int(types.sum())
     mass = share / (tokens_ + types + 1)
     unseen = 1 / (tokens_ + types + 1)
     adjusted = pairs * (mass / np.maximum(plain / max(tokens_, 1), 1e-300))
@@ -281,10 +432,11 @@ def _fitted(tokens_: int, types: int, hashes: np.ndarray, counts: np.ndarray, cl
 
 def train(texts: DataFrame, text_col: str = "text", clustered_words: int = 4096, n_classes: int = 64,
           rounds: int = 8, weight: float = 50.0) -> tuple[ClassModel, DataFrame]:
-    """The model, and the table of all words' counts that scoring looks up.
+    """The model, and the table of all words' counts and classes that scoring looks up.
 
-    Null texts count as empty ones.  Of the clustered words and classes, the
-    model holds at most (``clustered_words``, ``n_classes``) whatever the data.
+    Null texts count as empty ones.  All words get a class; the
+    ``clustered_words`` most frequent ones are the start, and only they are
+    held by the model.
     """
     buckets = exchange.bucket_count(texts.sparkSession)
     texts = texts.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -293,16 +445,18 @@ def train(texts: DataFrame, text_col: str = "text", clustered_words: int = 4096,
         return _gather(batches, lambda column: tokens(column)[0], buckets)
 
     words = exchange.stored(texts.mapInArrow(count, COUNTS).groupBy("bucket").applyInArrow(_total, COUNTS), "word-counts")
-    n_tokens, types, hashes, counts = _frequent(words, clustered_words)
-    word = hashes != _END_HASH
-    hashes, counts = hashes[word], counts[word]
+    n_tokens, hashes, counts = _frequent(words, clustered_words)
     blocks = _word_pairs(texts, hashes, buckets)
     classes = np.append([END, OTHER], 2 + np.argsort(np.argsort(-counts, kind="stable")) % n_classes)
     pairs = _class_pairs(blocks, classes, n_classes + 2)
     for turn in range(rounds):
         classes = _exchanged(blocks, classes, pairs, turn)
         pairs = _class_pairs(blocks, classes, n_classes + 2)
-    return _fitted(n_tokens, types, hashes, counts, classes, pairs, weight), words
+    others = _other_pairs(texts, hashes, classes, n_classes + 2)
+    words = _classified(words, others, hashes, classes, pairs, buckets)
+    pairs[OTHER] = pairs[:, OTHER] = 0
+    pairs += _other_class_pairs(words, others, n_classes + 2, buckets)
+    return _fitted(n_tokens, _class_types(words, n_classes + 2), hashes, counts, classes, pairs, weight), words
 
 
 def score(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -321,29 +475,34 @@ def score(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: str = "d
 
     def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
         known, count = exchange.hashes_of(counted), exchange.numbers_of(counted, "counts")
-        out = {"home": [], "hashes": [], "firsts": []}
+        kinds = exchange.numbers_of(counted, "classes", np.int16)
+        out = {"home": [], "hashes": [], "counts": [], "classes": []}
         for home, hashes in zip(asked["home"].to_pylist(), asked["hashes"].to_pylist()):
             hashes = exchange.unpack(hashes)
             hit = hashes[exchange.isin(hashes, known)]
             out["home"].append(home)
             out["hashes"].append(exchange.pack(hit))
-            out["firsts"].append(count[np.searchsorted(known, hit)].tobytes())
+            at = np.searchsorted(known, hit)
+            out["counts"].append(count[at].tobytes())
+            out["classes"].append(kinds[at].tobytes())
         return pa.table({"home": pa.array(out["home"], pa.int32()), "hashes": pa.array(out["hashes"], pa.binary()),
-                         "firsts": pa.array(out["firsts"], pa.binary())})
+                         "counts": pa.array(out["counts"], pa.binary()), "classes": pa.array(out["classes"], pa.binary())})
 
     def rate(table: pa.Table, answers: pa.Table) -> pa.Table:
         model = shared.value
         hashes, per_text = tokens(table["text"])
         symbol = _symbols(hashes, model.hashes)
-        rare, rare_count = exchange.hashes_of(answers), exchange.numbers_of(answers, "firsts")
+        rare, rare_count = exchange.hashes_of(answers), exchange.numbers_of(answers, "counts")
         order = np.argsort(rare)
         rare, rare_count = np.append(rare[order], ~np.uint64(0)), np.append(rare_count[order], 0)
+        rare_class = np.append(exchange.numbers_of(answers, "classes", np.int16)[order], OTHER)
         at = np.searchsorted(rare, hashes)
         count = np.where(rare[at] == hashes, rare_count[at], 0)
         count = np.where(symbol > OTHER, np.append([0, 0], model.counts)[symbol], count)
         ends = round(10 ** model.log_share[END]) - 1 if np.isfinite(model.log_share[END]) else 0
         count = np.where(symbol == END, ends, count)
-        kind = np.where(count > 0, model.classes[symbol], len(model.log_share) - 1)
+        kind = np.where(symbol == OTHER, rare_class[at], model.classes[symbol])
+        kind = np.where(count > 0, kind, len(model.log_share) - 1)
         before = np.append(END, kind[:-1])
         logs = np.log10(count + 1.0) - model.log_share[kind] + model.log_next[before, kind]
         base = np.log10((count + 1.0) / (model.tokens + model.types + 1))
@@ -353,7 +512,7 @@ def score(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: str = "d
                          "n_known": per((count > 0).astype(np.int64)), "base_score": per(base), "score": per(logs)})
 
     answers = (parts.applyInArrow(ask, exchange.REQUEST).groupBy("bucket")
-               .cogroup(words.groupBy("bucket")).applyInArrow(answer, "home int, hashes binary, firsts binary"))
+               .cogroup(words.groupBy("bucket")).applyInArrow(answer, "home int, hashes binary, counts binary, classes binary"))
     return (parts.cogroup(answers.groupBy("home"))
             .applyInArrow(rate, "doc long, n_tokens long, n_known long, base_score double, score double")
             .withColumnRenamed("doc", id_col))

@@ -6,10 +6,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from ledgerflow.llm import bpe, class_lm, decontamination, language_id, search, secret_scan, url_filter
+from ledgerflow.llm import bpe, class_lm, decontamination, exchange, language_id, search, secret_scan, url_filter
 from tests.llm.corpus import lower, make_documents, words
 
 TOKENS = "doc_id long, text string"
@@ -72,6 +73,34 @@ def test_text_probabilities(frame):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_rare_words_join_the_class_of_words_used_alike(spark):
+    rng = random.Random(4)
+    sides = [[f"{kind}{i}" for i in range(60)] for kind in ("noun", "verb")]
+    pick = lambda side: side[rng.randrange(3) if rng.random() < .7 else rng.randrange(60)]
+    texts = spark.createDataFrame([(" ".join(pick(sides[i % 2]) for i in range(12)),) for _ in range(800)], "text string")
+    model, table = class_lm.train(texts, clustered_words=6, n_classes=2)
+    kinds = {}
+    for row in table.collect():
+        kinds |= dict(zip(exchange.unpack(row["hashes"]).tolist(), np.frombuffer(row["classes"], np.int16).tolist()))
+    of = [{kinds[int(class_lm.tokens(pa.array([w]))[0][0])] for w in side} for side in sides]
+    assert len(kinds) == 121 and sorted(map(len, of)) == [1, 1] and of[0] | of[1] == {2, 3}
+    assert (10 ** model.log_next).sum(1) == pytest.approx(1)
+
+
+def test_equally_frequent_words_are_clustered(spark):
+    model, _ = class_lm.train(spark.createDataFrame([(" ".join(f"w{i}" for i in range(500)),)], "text string"), clustered_words=20, n_classes=3)
+    assert len(model.hashes) == 20
+
+
+def test_best_classes_of_many_words_are_those_of_each():
+    rng = np.random.default_rng(6)
+    pairs = rng.integers(1, 50, (7, 7))
+    left, right = rng.integers(0, 3, (2, 200, 7))
+    twice = rng.integers(0, 2, 200)
+    want = [class_lm.best_class(pairs, pairs.sum(1), a, b, c) for a, b, c in zip(left, right, twice)]
+    assert class_lm.best_classes(pairs, left, right, twice).tolist() == want
+
+
 def test_secrets_by_owner(spark):
     shared, own = "0123456789abcdef01234567", "zzQ1" * 8
     texts = [f"😀 token = '{shared}'", f"key {shared}", f"PASSWORD:{shared}", f"mine {own}", "token: token: abcdefgh", "AKIA" + "A1" * 9, None, ""]
