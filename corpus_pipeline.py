@@ -3,6 +3,9 @@
 Each stage takes what the one before it kept, decides, and passes on the
 columns of ``documents``; the last one returns token ids.  Stages are written
 as Parquet in the session's shared folder and read again.
+
+Every row is a document of its own: ids may be missing or repeated, and what
+happens to a row never depends on another one that has the same id.
 """
 
 from __future__ import annotations
@@ -15,6 +18,11 @@ from ledgerflow.llm.exchange import stored
 from ledgerflow.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame, label: str) -> DataFrame:
+    """``docs`` with a number for each row, stored so that every reader sees the same one."""
+    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), label)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents in a language that can be told.
 
@@ -27,16 +35,23 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of every group of near-duplicates.
+
+    One without an id is kept only if its group has no other; of rows that
+    share the smallest id, one is kept, chosen by its text.
+    """
+    rows = _numbered(docs, "near-duplicate-rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "row_number")
+    kept = (simhash.near_duplicates(rows, id_col="row_number").join(rows.select("row_number", order.alias("order")), "row_number")
+            .groupBy("component_id").agg(F.min("order").alias("first")).select("first.row_number"))
+    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, root, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = _numbered(docs, "benchmark-rows")
+    leaks = decontamination.find_leaks(rows, read_table(spark, root, "benchmark"), id_col="row_number")
+    return rows.join(leaks.select("row_number").distinct(), "row_number", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
