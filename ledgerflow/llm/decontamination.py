@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ from ledgerflow.llm.textarrays import LOWER, byte_values, distinct, span_hash, t
 STEP = 16  # words; a passage is two steps long and the next one starts a step later
 MOST_ITEM_BYTES = 256 << 20
 _DENSE_ROWS = 256  # passages multiplied at a time, over the terms that they hold
+_BLOCK_VALUES = 16_384  # of a sum over terms, sent as one row
+_SUM_GROUPS = 256  # of tasks, each summed first
+_PART = "at int, tasks int, value binary"
 
 
 class Items(NamedTuple):
@@ -76,15 +80,26 @@ def _step_of(place: np.ndarray, words: np.ndarray, first: np.ndarray) -> np.ndar
     return (place + shift[place]) // STEP
 
 
-def _summed(rows: DataFrame) -> np.ndarray:
-    """Add up float vectors per ``at``; there is one per term at most."""
-    def add(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(v, np.float64) for v in table["value"].to_pylist())
-        return pa.table({"at": pa.array([key[0].as_py()], pa.int32()), "value": pa.array([total.tobytes()], pa.binary())})
+def _parts(total: np.ndarray) -> pa.RecordBatch:
+    """A task's share of a sum, in blocks of values; blocks of zeros are left out."""
+    blocks = [total.ravel()[i:i + _BLOCK_VALUES] for i in range(0, total.size, _BLOCK_VALUES)]
+    some = [i for i, block in enumerate(blocks) if block.any()]
+    tasks = np.full(len(some), TaskContext.get().partitionId() % _SUM_GROUPS, np.int32)
+    return pa.record_batch([pa.array(some, pa.int32()), pa.array(tasks), pa.array([blocks[i].tobytes() for i in some], pa.binary())],
+                           names=["at", "tasks", "value"])
 
-    found = rows.groupBy("at").applyInArrow(add, "at int, value binary").toArrow()
-    order = np.argsort(found["at"].to_numpy())
-    return np.concatenate([np.frombuffer(found["value"][int(i)].as_py(), np.float64) for i in order])
+
+def _summed(rows: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up the :func:`_parts` of all tasks, first per group of tasks, so that no task reads a part of every other one."""
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(v.as_py(), np.float64) for v in table["value"])
+        return table.slice(0, 1).set_column(2, "value", pa.array([total.tobytes()], pa.binary()))
+
+    found = rows.groupBy("at", "tasks").applyInArrow(add, _PART).groupBy("at").applyInArrow(add, _PART).toArrow()
+    out = np.zeros(int(np.prod(shape)))
+    for at, value in zip(found["at"].to_pylist(), found["value"].to_pylist()):
+        out[at * _BLOCK_VALUES:(at + 1) * _BLOCK_VALUES] = np.frombuffer(value, np.float64)
+    return out.reshape(shape)
 
 
 def _document_frequencies(texts: DataFrame, terms: np.ndarray, slots: np.ndarray) -> tuple[float, np.ndarray]:
@@ -100,9 +115,9 @@ def _document_frequencies(texts: DataFrame, terms: np.ndarray, slots: np.ndarray
                 seen = distinct(step // 2 * len(terms) + term)
                 total[:-1] += np.bincount(seen % len(terms), minlength=len(terms))
                 total[-1] += steps.sum() / 2
-        yield pa.record_batch([pa.array([0], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["at", "value"])
+        yield _parts(total)
 
-    total = _summed(texts.mapInArrow(count, "at int, value binary"))
+    total = _summed(texts.mapInArrow(count, _PART), (len(terms) + 1,))
     return total[-1], total[:-1]
 
 
@@ -125,9 +140,9 @@ def _gram_product(texts: DataFrame, terms: np.ndarray, slots: np.ndarray, idf: n
                                         _DENSE_ROWS * len(own)).reshape(_DENSE_ROWS, -1)
                     dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
                     out[own] += dense.T @ (dense @ x[own])
-        yield pa.record_batch([pa.array([0], pa.int32()), pa.array([out.tobytes()], pa.binary())], names=["at", "value"])
+        yield _parts(out)
 
-    return _summed(texts.mapInArrow(multiply, "at int, value binary")).reshape(x.shape)
+    return _summed(texts.mapInArrow(multiply, _PART), x.shape)
 
 
 def latent_basis(texts: DataFrame, terms: np.ndarray, slots: np.ndarray, idf: np.ndarray, rank: int) -> np.ndarray:

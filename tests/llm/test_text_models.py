@@ -143,6 +143,22 @@ def test_search_equals_scoring_everything(frame):
     assert sorted((r.query_id, r["rank"], r.doc_id) for r in got) == sorted(want)
 
 
+def test_sums_leave_out_blocks_of_zeros(spark):
+    shape, block = (9, 10_000), decontamination._BLOCK_VALUES
+
+    def share(batches):
+        total = np.zeros(shape)
+        for batch in batches:
+            for i in batch.column(0).to_pylist():
+                total.flat[i * block] += i + 1
+        yield decontamination._parts(total)
+
+    parts = spark.range(0, 3, 1, 600).mapInArrow(share, decontamination._PART)
+    assert parts.count() == 3
+    got = decontamination._summed(parts, shape)
+    assert got.shape == shape and {i: v for i, v in enumerate(got.flat) if v} == {0: 1, block: 2, 2 * block: 3}
+
+
 def test_leaks_are_found_and_clean_texts_left(spark):
     rng = random.Random(5)
     text = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.choice([2, 5, 7]))) for _ in range(n))
