@@ -1,7 +1,7 @@
 """Benchmark passages in documents, found by latent semantic retrieval.
 
 Passages are TF-IDF vectors over the benchmark's words.  A distributed
-randomised SVD of the benchmark's passages and a sample of the corpus gives a
+randomised SVD of all passages, the benchmark's and the corpus's, gives a
 latent space; every passage of every document is placed in it and compared
 with all benchmark items by cosine.  Close pairs are then checked word by word:
 enough of the item must occur in the passage in the same order (longest common
@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.exchange import stored
 from ledgerflow.llm.textarrays import LOWER, byte_values, distinct, span_hash, text_bytes, word_spans
 
 STEP = 16  # words; a passage is two steps long and the next one starts a step later
@@ -102,66 +103,78 @@ def _summed(rows: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     return out.reshape(shape)
 
 
-def _document_frequencies(texts: DataFrame, terms: np.ndarray, slots: np.ndarray) -> tuple[float, np.ndarray]:
-    """Passages (one per two steps) in the whole corpus, and how many hold each term."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(terms) + 1)
+def _passages(texts: DataFrame, terms: np.ndarray, slots: np.ndarray) -> DataFrame:
+    """The terms of all passages (one per two steps) that hold any, a few hundred texts to a row.
+
+    ``count`` is the number of all passages, ``sizes`` that of terms in each.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                hashes, words = _word_hashes(batch.slice(at, 1000).column(0))
+            for at in range(0, batch.num_rows, 500):
+                hashes, words = _word_hashes(batch.slice(at, 500).column(0))
                 place, term = _terms(hashes, terms, slots)
                 first, steps = _steps(words)
-                step = _step_of(place, words, first)
-                seen = distinct(step // 2 * len(terms) + term)
-                total[:-1] += np.bincount(seen % len(terms), minlength=len(terms))
-                total[-1] += steps.sum() / 2
+                begin = np.flatnonzero(np.diff(_step_of(place, words, first) // 2, prepend=-1))
+                sizes = np.diff(begin, append=len(term))
+                yield pa.record_batch([pa.array([steps.sum() / 2]), pa.array([sizes.astype(np.int32).tobytes()], pa.binary()),
+                                       pa.array([term.astype(np.int32).tobytes()], pa.binary())], names=["count", "sizes", "terms"])
+
+    return texts.mapInArrow(read, "count double, sizes binary, terms binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+    """Of each row of :func:`_passages` the count, and each term with its passage."""
+    for batch in batches:
+        for count, sizes, terms in zip(*batch.columns):
+            sizes = np.frombuffer(sizes.as_py(), np.int32)
+            yield count.as_py(), np.repeat(np.arange(len(sizes)), sizes), np.frombuffer(terms.as_py(), np.int32)
+
+
+def _document_frequencies(passages: DataFrame, n_terms: int) -> tuple[float, np.ndarray]:
+    """The number of passages, and how many hold each term."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_terms + 1)
+        for number, passage, term in _unpacked(batches):
+            total[:-1] += np.bincount(distinct(passage * n_terms + term) % n_terms, minlength=n_terms)
+            total[-1] += number
         yield _parts(total)
 
-    total = _summed(texts.mapInArrow(count, _PART), (len(terms) + 1,))
+    total = _summed(passages.mapInArrow(count, _PART), (n_terms + 1,))
     return total[-1], total[:-1]
 
 
-def _gram_product(texts: DataFrame, terms: np.ndarray, slots: np.ndarray, idf: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """(A' A) x for the passages-by-terms matrix A of ``texts``, whose rows have unit length."""
+def _gram_product(passages: DataFrame, idf: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """(A' A) x for the passages-by-terms matrix A, whose rows have unit length."""
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = np.zeros_like(x)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                hashes, words = _word_hashes(batch.slice(at, 200).column(0))
-                place, term = _terms(hashes, terms, slots)
-                if not len(place):
-                    continue
-                step = _step_of(place, words, _steps(words)[0])
-                passage = np.cumsum(np.diff(step // 2, prepend=-1) != 0) - 1
-                for begin in range(0, int(passage[-1]) + 1, _DENSE_ROWS):
-                    a, b = np.searchsorted(passage, [begin, begin + _DENSE_ROWS])
-                    own, column = np.unique(term[a:b], return_inverse=True)
-                    dense = np.bincount((passage[a:b] - begin) * len(own) + column, idf[term[a:b]],
-                                        _DENSE_ROWS * len(own)).reshape(_DENSE_ROWS, -1)
-                    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
-                    out[own] += dense.T @ (dense @ x[own])
+        out, factor = np.zeros_like(x), x.astype(np.float32)
+        for _, passage, term in _unpacked(batches):
+            for begin in range(0, int(passage[-1]) + 1 if len(passage) else 0, _DENSE_ROWS):
+                a, b = np.searchsorted(passage, [begin, begin + _DENSE_ROWS])
+                own, column = np.unique(term[a:b], return_inverse=True)
+                dense = np.bincount((passage[a:b] - begin) * len(own) + column, idf[term[a:b]],
+                                    _DENSE_ROWS * len(own)).astype(np.float32).reshape(_DENSE_ROWS, -1)
+                dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
+                out[own] += dense.T @ (dense @ factor[own])
         yield _parts(out)
 
-    return _summed(texts.mapInArrow(multiply, _PART), x.shape)
+    return _summed(passages.mapInArrow(multiply, _PART), x.shape)
 
 
-def latent_basis(texts: DataFrame, terms: np.ndarray, slots: np.ndarray, idf: np.ndarray, rank: int) -> np.ndarray:
+def latent_basis(passages: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
     """Right singular vectors of the passages by randomised SVD, with one power step."""
-    size = min(rank + 8, len(terms))
-    x = np.random.default_rng(7).standard_normal((len(terms), size))
+    x = np.random.default_rng(7).standard_normal((len(idf), min(rank + 8, len(idf))))
     for _ in range(2):
-        x = np.linalg.qr(_gram_product(texts, terms, slots, idf, x))[0]
-    _, vectors = np.linalg.eigh(x.T @ _gram_product(texts, terms, slots, idf, x))
+        x = np.linalg.qr(_gram_product(passages, idf, x))[0]
+    _, vectors = np.linalg.eigh(x.T @ _gram_product(passages, idf, x))
     return x @ vectors[:, ::-1][:, :rank]
 
 
 def prepare(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-            item_text_col: str = "text", answer_words: int = 6, rank: int = 64, sample_rows: int = 5_000) -> Items | None:
+            item_text_col: str = "text", answer_words: int = 6, rank: int = 64) -> Items | None:
     """Read the benchmark and fit the latent space; None if no item has a word.
 
-    Term frequencies are counted over the whole corpus.  The space is fitted on
-    the benchmark and about ``sample_rows`` documents; all documents are
-    searched in it.
+    Term frequencies are counted over the whole corpus, and the space is
+    fitted on all of it and the benchmark.
     """
     rows = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where(
         "item is not null and text is not null")
@@ -176,16 +189,15 @@ def prepare(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_
     slots = np.zeros(1 << 20, bool)
     slots[terms >> _SLOT_BITS] = True
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    passages, frequency = _document_frequencies(texts, terms, slots)
-    idf = np.log((passages + 1) / (frequency + 1)) + 0.1
+    passages = stored(_passages(texts, terms, slots), "benchmark-terms")
+    count, frequency = _document_frequencies(passages, len(terms))
+    idf = np.log((count + 1) / (frequency + 1)) + 0.1
     some = np.flatnonzero(np.diff(words))
     own = [term[words[i]:words[i + 1]] for i in some]
     answers = [(u := np.unique(w))[np.argsort(-idf[u], kind="stable")[:answer_words]] for w in own]
     rare = np.zeros(len(terms), bool)
     rare[np.concatenate(answers)] = True
-    share = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    basis = latent_basis(sample.unionByName(rows.select("text")), terms, slots, idf, rank)
+    basis = latent_basis(passages.unionByName(_passages(rows.select("text"), terms, slots)), idf, rank)
     latent = np.stack([(basis[w] * idf[w][:, None]).sum(0) for w in own])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     return Items(table["item"].to_numpy()[some], own, terms, slots, answers, idf, rare,

@@ -159,6 +159,14 @@ def test_sums_leave_out_blocks_of_zeros(spark):
     assert got.shape == shape and {i: v for i, v in enumerate(got.flat) if v} == {0: 1, block: 2, 2 * block: 3}
 
 
+def test_latent_space_is_fitted_on_all_documents(spark, monkeypatch):
+    seen, fit = [], decontamination.latent_basis
+    monkeypatch.setattr(decontamination, "latent_basis", lambda passages, *rest: seen.append(passages) or fit(passages, *rest))
+    docs = spark.range(6_000).selectExpr("id as doc_id", "'one two ' || id as text")
+    decontamination.prepare(docs, spark.createDataFrame([(1, "one two three")], "item_id long, text string"))
+    assert sum(len(r["terms"]) for r in seen[0].collect()) == 4 * (2 * 6_000 + 3)
+
+
 def test_leaks_are_found_and_clean_texts_left(spark):
     rng = random.Random(5)
     text = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.choice([2, 5, 7]))) for _ in range(n))
