@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (bpe, class_lm, decontamination, language_id, search, secret_scan, simhash,
-                            substring_dedup, suffix_dedup, url_filter)
+from ledgerflow.llm import (bpe, class_lm, conversation_repair, decontamination, language_id, resharding, search,
+                            secret_scan, simhash, substring_dedup, suffix_dedup, url_filter)
+from ledgerflow.llm import periodic_runs as runs_of_words
+from ledgerflow.session import new_run_dir
 from ledgerflow.sources.tables import read_table
 
 # Host, path prefix and verdict of the URL rules.
@@ -98,3 +100,40 @@ def copied_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the 50-byte strings that an earlier one has."""
     return suffix_dedup.remove_copies(read_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each of ``conversations``; those without turns need none."""
+    counts, repaired = conversation_repair.repair(turns)
+    known = conversations.select(F.col("conv_id").alias("id"))
+    same = lambda df: F.col("id").eqNullSafe(df["conv_id"])
+    digests = conversation_repair.digests(repaired)
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return known.join(counts, same(counts), "left").drop("conv_id").join(digests, same(digests), "left").select(
+        F.col("id").alias("conv_id"), *[F.coalesce(n, F.lit(0)).alias(n) for n in numbers],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the one with most repetitions, and digests of all and of the text without them."""
+    found = runs_of_words.find_runs(docs)
+    ranked = F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length")))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("most", F.array_max(ranked)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.start")).alias("start"), "most.length",
+        (-F.col("most.period")).alias("period"),
+        F.floor(1000 * F.col("most.length") / -F.col("most.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def even_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in 40 shards with equally many rows, from 64 that each hold some of the table's files."""
+    docs = read_table(spark, root, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
+    held_by = F.crc32(F.col("_metadata.file_name")) % 64
+    docs = docs.select("doc_id", "text", held_by.alias("held_by"))
+    sharded = resharding.reshard(docs, F.col("held_by"), size, 40, new_run_dir(spark, "shards"))
+    return sharded.select("doc_id", size.cast("long").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+                          F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -54,27 +54,40 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-_POWERS: dict[int, np.ndarray] = {}
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """``base ** i`` for i below 2**16, and for the multiples of 2**16 up to 2**31, both modulo 2**64."""
+    low = np.full(1 << 16, base, np.uint64)
+    high = np.full(1 << 15, pow(base, 1 << 16, 2**64), np.uint64)
+    low[0] = high[0] = 1
+    return np.cumprod(low, dtype=np.uint64), np.cumprod(high, dtype=np.uint64)
 
 
-def _powers(size: int, base: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for each place; the longest array so far is kept."""
-    if len(_POWERS.get(base, ())) < size:
-        out = np.full(1 << int(size).bit_length(), base, np.uint64)
-        out[0] = 1
-        _POWERS[base] = np.cumprod(out, dtype=np.uint64)
-    return _POWERS[base]
+_LOW, _HIGH = _powers(_BASE)
+_INVERSE_LOW, _INVERSE_HIGH = _powers(_INVERSE)
 
 
-def span_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of ``values[start:end]`` for each span, from one running sum.
+class SpanHashes:
+    """64-bit hashes of any spans of ``values`` (fewer than 2**31), from one running sum.
 
     Equal sequences get equal hashes wherever they stand.
     """
-    power, inverse = _powers(len(values) + 1, _BASE), _powers(len(values) + 1, _INVERSE)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * power[:len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts])
+
+    def __init__(self, values: np.ndarray):
+        self.total = np.zeros(len(values) + 1, np.uint64)
+        terms = self.total[1:]
+        for row, at in enumerate(range(0, len(values), len(_LOW))):
+            part = values[at:at + len(_LOW)]
+            np.multiply(part, _LOW[:len(part)] * _HIGH[row], out=terms[at:at + len(part)])
+        np.cumsum(terms, out=terms)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        inverse = _INVERSE_LOW[starts & 0xFFFF] * _INVERSE_HIGH[starts >> 16]
+        return mix((self.total[ends] - self.total[starts]) * inverse)
+
+
+def span_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of ``values[start:end]`` for each span; see :class:`SpanHashes`."""
+    return SpanHashes(values)(starts, ends)
 
 
 def byte_values(data: np.ndarray) -> np.ndarray:
@@ -108,3 +121,9 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     np.add.at(depth, starts, 1)
     np.add.at(depth, ends, -1)
     return np.cumsum(depth[:-1]) > 0
+
+
+def stretches(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each longest stretch of true items."""
+    edge = np.diff(np.concatenate([[False], mask, [False]]).astype(np.int8))
+    return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
