@@ -14,6 +14,7 @@ given query set: it is sent to every task, so it must fit in memory.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ from ledgerflow.llm.textarrays import LOWER, byte_values, distinct, span_hash, t
 
 STEP = 16  # words; a passage is two steps long and the next one starts a step later
 MOST_ITEM_BYTES = 256 << 20
+_COMPARED = 4096  # passages, and items, compared at a time
 _DENSE_ROWS = 256  # passages multiplied at a time, over the terms that they hold
 _BLOCK_VALUES = 16_384  # of a sum over terms, sent as one row
 _SUM_GROUPS = 256  # of tasks, each summed first
@@ -38,7 +40,7 @@ class Items(NamedTuple):
     words: list[np.ndarray]  # each item's words as places in ``terms``
     terms: np.ndarray  # sorted hashes of all words of the benchmark
     slots: np.ndarray  # by the top bits of a hash: whether a term may have them
-    answers: list[np.ndarray]  # each item's rarest words
+    answers: list[frozenset[int]]  # each item's rarest words
     idf: np.ndarray
     rare: np.ndarray  # whether a term is in some answer
     basis: np.ndarray  # latent coordinates of each term
@@ -200,7 +202,7 @@ def prepare(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_
     basis = latent_basis(passages.unionByName(_passages(rows.select("text"), terms, slots)), idf, rank)
     latent = np.stack([(basis[w] * idf[w][:, None]).sum(0) for w in own])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return Items(table["item"].to_numpy()[some], own, terms, slots, answers, idf, rare,
+    return Items(table["item"].to_numpy()[some], own, terms, slots, [frozenset(a.tolist()) for a in answers], idf, rare,
                  (basis * idf[:, None]).astype(np.float32), latent.astype(np.float32))
 
 
@@ -243,19 +245,19 @@ def _matches(items: Items, column: pa.Array, cosine: float, order_share: float,
     passage /= np.maximum(np.linalg.norm(passage, axis=1, keepdims=True), 1e-9)
     owner = np.repeat(np.arange(len(steps)), steps)[near]
     best: dict[tuple[int, int], tuple[float, float]] = {}
-    for at in range(0, len(near), 4096):
-        close = passage[at:at + 4096] @ items.latent.T
-        for p, i in zip(*np.nonzero(close >= cosine)):
-            row_text, item = int(owner[at + p]), items.words[i]
+    for at, low in product(range(0, len(near), _COMPARED), range(0, len(items.latent), _COMPARED)):
+        close = passage[at:at + _COMPARED] @ items.latent[low:low + _COMPARED].T
+        for p, i in zip(*map(np.ndarray.tolist, np.nonzero(close >= cosine))):
+            row_text, item, answer = int(owner[at + p]), items.words[low + i], items.answers[low + i]
             middle = words[row_text] + (near[at + p] - first[row_text]) * STEP + STEP
             a = np.searchsorted(place, max(middle - STEP - len(item), words[row_text]))
             b = np.searchsorted(place, min(middle + STEP + len(item), words[row_text + 1]))
             around = term[a:b]
-            if np.isin(items.answers[i], around).mean() < answer_share:
+            if len(answer.intersection(around.tolist())) < answer_share * len(answer):
                 continue
             share = common_subsequence(item, around) / len(item)
-            if share >= order_share and (share, float(close[p, i])) > best.get((row_text, int(i)), (0.0, 0.0)):
-                best[row_text, int(i)] = share, float(close[p, i])
+            if share >= order_share and (share, float(close[p, i])) > best.get((row_text, low + i), (0.0, 0.0)):
+                best[row_text, low + i] = share, float(close[p, i])
     for (row_text, i), (share, near_) in best.items():
         yield row_text, i, share, near_
 

@@ -8,8 +8,8 @@ down, and those that can't reach the k-th best score so far are never opened.
 
 Inverse document frequencies and the average length are counted over the whole
 corpus, so scores of different shards compare, and the best k of all shards are
-the best k overall.  Queries go to every shard, in blocks; shards and blocks
-have a fixed number of rows, so memory doesn't grow with either table.
+the best k overall.  Shards have a limited number of words.  Each is indexed
+once, and all queries pass by, so memory doesn't grow with either table.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import exchange
@@ -168,42 +168,59 @@ class Shard:
 
 
 def top_k(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 10,
-          shard_rows: int = 20_000, block_rows: int = 10_000) -> DataFrame:
+          shard_words: int = 3_000_000) -> DataFrame:
     """``query_id``, ``rank``, ``id_col`` and ``score`` of each query's ``k`` best documents.
 
     ``queries`` has the same two columns; repeated and null query ids are
     dropped.  Only documents that share a word with the query are found, so
-    empty texts neither find anything nor are found.  Ties go to the smaller id.
+    empty texts neither find anything nor are found.  Ties go to the smaller
+    id, and documents without an id come first among equals.
     """
     buckets = exchange.bucket_count(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     asked = (queries.select(F.col(id_col).cast("long").alias("query"), F.col(text_col).alias("text"))
              .where("query is not null").dropDuplicates(["query"]))
     counts, rows, average = _counts(texts.select("text"), buckets)
-    shards, blocks = max(1, -(-rows // shard_rows)), max(1, -(-asked.count() // block_rows))
-
-    def dealt(column: str, parts: int) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
-
-    def each(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    weighted = (_weighted(asked, counts, rows, buckets)
-                .withColumn("block", dealt("query", blocks)).withColumn("shard", each(shards)))
-
-    def find(indexed: pa.Table, wanted: pa.Table) -> pa.Table:
-        out: list[tuple] = []
-        if indexed.num_rows and wanted.num_rows:
-            shard = Shard(exchange.doc_order(indexed), indexed["text"].combine_chunks(), average)
-            for query, terms, weights in zip(*(wanted[c].to_pylist() for c in ("query", "terms", "weights"))):
-                ids, scores = shard.search(np.frombuffer(terms, np.uint64), np.frombuffer(weights, np.float64), k)
-                out.append((np.full(len(ids), query), ids, scores))
-        join = lambda i, kind: np.concatenate([r[i] for r in out]).astype(kind) if out else np.zeros(0, kind)
-        return pa.table({"query_id": join(0, np.int64), "doc": join(1, np.int64), "score": join(2, np.float64)})
-
-    indexed = texts.withColumn("shard", dealt("doc", shards)).withColumn("block", each(blocks))
-    found = (indexed.groupBy("shard", "block").cogroup(weighted.groupBy("shard", "block"))
-             .applyInArrow(find, "query_id long, doc long, score double"))
+    shards = max(1, -(-int(rows * average) // shard_words))
+
+    # each shard's documents come first and are indexed once; then the queries pass by
+    shard = F.pmod(F.xxhash64("doc", "text"), F.lit(shards)).cast("int")
+    each = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    none = F.lit(None).cast("binary")
+    rows_ = texts.select(shard.alias("shard"), F.lit(0).alias("query"), F.col("doc").alias("id"), "text", none.alias("terms"), none.alias("weights"))
+    wanted = (_weighted(asked, counts, rows, buckets).select(
+        each.alias("shard"), F.lit(1).alias("query"), F.col("query").alias("id"), F.lit(None).cast("string").alias("text"), "terms", "weights"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, own, index = -1, [], None
+        for batch in batches:
+            number, kind = batch["shard"].to_numpy(), batch["query"].to_numpy()
+            cut = np.flatnonzero((np.diff(number, prepend=-1) != 0) | (np.diff(kind, prepend=-1) != 0))
+            for a, b in zip(cut, [*cut[1:], len(batch)]):
+                part = pa.Table.from_batches([batch.slice(a, b - a)])
+                if number[a] != shard:
+                    shard, own, index = number[a], [], None
+                if kind[a] == 0:
+                    own.append(part.select(["id", "text"]).rename_columns(["doc", "text"]))
+                    continue
+                if own:
+                    table, own = pa.concat_tables(own), []
+                    index = Shard(exchange.doc_order(table), table["text"].combine_chunks(), average)
+                if index is not None:
+                    yield _answered(index, part, k)
+
+    found = (rows_.unionByName(wanted).repartition(shards, "shard").sortWithinPartitions("shard", "query")
+             .mapInArrow(find, "query_id long, doc long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), "doc")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("doc").alias(id_col), "score"))
+
+
+def _answered(shard: Shard, wanted: pa.Table, k: int) -> pa.RecordBatch:
+    """A shard's best documents for some queries; a null id stays null."""
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for query, terms, weights in zip(*(wanted[c].to_pylist() for c in ("id", "terms", "weights"))):
+        ids, scores = shard.search(np.frombuffer(terms, np.uint64), np.frombuffer(weights, np.float64), k)
+        out.append((np.full(len(ids), query, np.int64), ids, scores))
+    queries, ids, scores = map(np.concatenate, zip(*out))
+    return pa.record_batch([pa.array(queries), pa.array(ids, mask=ids == -2**63), pa.array(scores)], names=["query_id", "doc", "score"])

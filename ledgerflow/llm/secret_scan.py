@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.exchange import stored
+from ledgerflow.operators.taxonomy import let
 
 # kind: pattern, the group that holds the secret, its least length; in the order used for ties
 PATTERNS = {
@@ -22,33 +23,63 @@ PATTERNS = {
 }
 OPAQUE = ("opaque", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 ORDER = [*PATTERNS, OPAQUE[0]]
+_CHUNK = 128  # items; long arrays are handled in chunks, as adding to an array copies it
 _SPAN = "struct<start:int,end:int,rank:int,value:string>"
 
 
+def _chunks(items: Column) -> Column:
+    """An array cut into arrays of up to ``_CHUNK`` items."""
+    return let(items, lambda all_: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / _CHUNK).cast("int")),
+                                               lambda i: F.slice(all_, i * _CHUNK + 1, F.lit(_CHUNK))))
+
+
+def _sums_before(sizes: Column) -> Column:
+    """For each item of a short array, the sum of those before it."""
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("sums"))
+    return F.aggregate(sizes, first, lambda done, size: F.struct(
+        (done["at"] + size).alias("at"), F.concat(done["sums"], F.array(done["at"])).alias("sums")), lambda done: done["sums"])
+
+
+def _starts(sizes: Column) -> Column:
+    """As :func:`_sums_before`, for an array of any length: first over its chunks, then within each."""
+    total = lambda chunk: F.aggregate(chunk, F.lit(0), lambda a, b: a + b)
+    return let(_chunks(sizes), lambda chunks: let(_sums_before(F.transform(chunks, total)), lambda before: F.flatten(
+        F.transform(chunks, lambda chunk, i: F.transform(_sums_before(chunk), lambda at: at + F.get(before, i))))))
+
+
 def _spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
     """Spans of the leftmost non-overlapping matches, in characters; the text between matches gives their places."""
-    matches, values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
-    gaps = F.split(text, pattern, -1)
+    def all_groups(g: int) -> Column:
+        return F.regexp_extract_all(text, F.lit(pattern), F.lit(g))
+
+    def listed(matches: Column, values: Column, gaps: Column) -> Column:
+        sizes = F.transform(matches, lambda m, i: F.length(F.get(gaps, i)) + F.length(m))
+        return let(_starts(sizes), lambda starts: F.transform(matches, lambda m, i: let(
+            F.get(starts, i) + F.length(F.get(gaps, i)), lambda start: F.struct(
+                start.alias("start"), (start + F.length(m)).alias("end"), F.lit(rank).alias("rank"), F.get(values, i).alias("value")))))
+
+    # each array is bound once; a column that is named again would be worked out again for every match
+    found = let(all_groups(0), lambda matches: let(all_groups(group), lambda values: let(
+        F.split(text, pattern, -1), lambda gaps: listed(matches, values, gaps))))
+    return F.when(text.rlike(pattern), F.filter(found, lambda s: F.length(s["value"]) >= least)).otherwise(
+        F.array().cast(f"array<{_SPAN}>"))
 
-    def add(done: Column, i: Column) -> Column:
-        start = done["at"] + F.length(F.get(gaps, i))
-        end = start + F.length(F.get(matches, i))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.get(values, i).alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    none = F.array().cast(f"array<{_SPAN}>")
-    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    found = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), first, add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), F.filter(found, lambda s: F.length(s["value"]) >= least)).otherwise(none)
+def _apart(spans: Column, known: Column) -> Column:
+    """The ``spans`` that overlap none of ``known``, which are compared chunk by chunk."""
+    chunks = F.transform(_chunks(F.array_sort(known)), lambda chunk: F.struct(
+        F.get(chunk, F.lit(0))["start"].alias("start"), F.array_max(F.transform(chunk, lambda k: k["end"])).alias("end"), chunk.alias("spans")))
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    return F.when(F.size(known) == 0, spans).otherwise(let(chunks, lambda parts: F.filter(spans, lambda s: ~F.exists(
+        parts, lambda part: overlap(part, s) & F.exists(part["spans"], lambda k: overlap(k, s))))))
 
 
 def candidates(text: Column) -> Column:
     """Array of spans (start, end, rank of the kind, value) in a text that isn't null."""
-    known = F.concat(*[_spans(text, i, *PATTERNS[kind]) for i, kind in enumerate(PATTERNS)])
     opaque = F.filter(_spans(text, len(PATTERNS), *OPAQUE[1:]),
                       lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
-    return F.concat(known, F.filter(opaque, lambda s: ~F.exists(
-        known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))))
+    return let(F.concat(*[_spans(text, i, *PATTERNS[kind]) for i, kind in enumerate(PATTERNS)]),
+               lambda known: F.concat(known, let(opaque, lambda spans: _apart(spans, known))))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",

@@ -113,6 +113,28 @@ def test_secrets_by_owner(spark):
     assert masked == {**dict(enumerate(texts)), 3: "mine [secret]", 5: "[secret]"}
 
 
+def plain_candidates(text):
+    """(start, end, kind) of all spans, found match by match."""
+    found = []
+    for kind, (pattern, group, least) in enumerate([*secret_scan.PATTERNS.values(), secret_scan.OPAQUE[1:]]):
+        for m in re.finditer(pattern, text):
+            known = kind == 3 and any(a < m.end() and m.start() < b for a, b, k in found if k < 3)
+            if len(m[group]) >= least and not known and (kind < 3 or re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
+                found.append((m.start(), m.end(), kind))
+    return sorted(found)
+
+
+def test_secret_candidates_equal_a_plain_scan(spark):
+    rng = random.Random(8)
+    part = lambda: rng.choice([" ", "=", ": ", "token", "API_key", "'", "é", "AKIA", "".join(rng.choices("0123456789abcdef", k=rng.choice([5, 24, 32]))),
+                               "".join(rng.choices("ABCXYZ019+/", k=rng.choice([7, 18, 40]))), "password = "])
+    texts = ["".join(part() for _ in range(rng.choice([3, 30, 900]))) for _ in range(60)]
+    texts.append("\n".join(f"{rng.getrandbits(128):032x}  file{i}" for i in range(3_000)))  # a long list of checksums
+    df = spark.createDataFrame(enumerate(texts), "id int, text string").repartition(8)
+    got = {r[0]: sorted((s.start, s.end, s.rank) for s in r[1]) for r in df.select("id", secret_scan.candidates(df.text)).collect()}
+    assert got == {i: plain_candidates(t) for i, t in enumerate(texts)}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow")], "host string, path string, verdict string")
     urls = {None: ("", "", None, "allow"), "abc": ("", "", None, "allow"), "http://A.Example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/", "allow"),
@@ -139,10 +161,18 @@ def test_search_equals_scoring_everything(frame):
                          for w, m in rows[q].items()) for d, c in rows.items()}
         best = sorted((-round(s, 9), d) for d, s in scores.items() if s > 0)[:5]
         want += [(q, i + 1, d) for i, (_, d) in enumerate(best)]
-    got = search.top_k(docs, docs.where("doc_id % 10 = 0"), k=5, shard_rows=30).collect()
+    got = search.top_k(docs, docs.where("doc_id % 10 = 0"), k=5, shard_words=900).collect()
     assert sorted((r.query_id, r["rank"], r.doc_id) for r in got) == sorted(want)
 
 
+def test_search_finds_documents_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "blue whale"), (1, "blue sky"), (2, "red sky"), (3, None)], TOKENS)
+    got = search.top_k(docs, docs.where("doc_id = 1"), shard_words=2).collect()
+    assert {(r["rank"], r.doc_id) for r in got} == {(1, 1), (2, None), (3, 2)}
+    empty = spark.createDataFrame([], TOKENS)
+    assert search.top_k(empty, docs, k=3).count() == search.top_k(docs, empty, k=3).count() == 0
+
+
 def test_sums_leave_out_blocks_of_zeros(spark):
     shape, block = (9, 10_000), decontamination._BLOCK_VALUES
 
@@ -167,6 +197,24 @@ def test_latent_space_is_fitted_on_all_documents(spark, monkeypatch):
     assert sum(len(r["terms"]) for r in seen[0].collect()) == 4 * (2 * 6_000 + 3)
 
 
+def test_most_reworded_items_are_found(spark):
+    """A fifth of each item's words is replaced, and some are added."""
+    rng = random.Random(12)
+    stock = ["".join(rng.choices("abcdefghijklmnop", k=rng.choice([3, 5, 8]))) for _ in range(6000)]
+    text = lambda n: [stock[rng.randrange(40 if rng.random() < .4 else 6000)] for _ in range(n)]
+    items = [text(40) for _ in range(300)]
+
+    def reworded(words):
+        out = [w if rng.random() < .8 else rng.choice(stock) for w in words]
+        return [x for w in out for x in ([w, rng.choice(stock)] if rng.random() < .1 else [w])]
+
+    docs = [(i, " ".join([*text(rng.randrange(200)), *reworded(item), *text(80)])) for i, item in enumerate(items)]
+    docs += [(1000 + i, " ".join(text(200))) for i in range(300)]
+    got = decontamination.find_leaks(spark.createDataFrame(docs, TOKENS), spark.createDataFrame(
+        [(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).select("doc_id", "item_id").collect()
+    assert sum(r[0] == r[1] for r in got) >= .9 * len(items) and not [r for r in got if r[0] >= 1000]
+
+
 def test_leaks_are_found_and_clean_texts_left(spark):
     rng = random.Random(5)
     text = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.choice([2, 5, 7]))) for _ in range(n))
