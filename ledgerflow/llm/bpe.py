@@ -15,7 +15,9 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.llm.textarrays import slices
+
 # Split pattern of the byte-level vocabularies; every match is encoded by itself.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -151,20 +155,28 @@ class TreeBPE:
 
 @lru_cache(maxsize=1)
 def _tree(content: bytes, pattern: str) -> TreeBPE:
-    """One encoder for all tasks that a Python worker runs."""
     return TreeBPE(parse_ranks(content), pattern)
 
 
-def _slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of ``batch`` of a bounded size, or single rows where one is larger."""
-    begin = size = 0
-    for i, value in enumerate(batch.column(column)):
-        size += len(value.as_buffer()) if value.is_valid else 0
-        if size >= most_bytes:
-            yield batch.slice(begin, i + 1 - begin)
-            begin, size = i + 1, 0
-    if begin < batch.num_rows:
-        yield batch.slice(begin)
+_IDLE_SECONDS = 3
+_release: list[Timer] = []
+
+
+@contextmanager
+def _encoder(content: bytes, pattern: str) -> Iterator[TreeBPE]:
+    """One encoder for the tasks that a Python worker runs one after another.
+
+    It remembers many words, so it is let go soon after the last of them: the
+    worker may go on to other jobs.
+    """
+    while _release:
+        _release.pop().cancel()
+    try:
+        yield _tree(content, pattern)
+    finally:
+        _release.append(Timer(_IDLE_SECONDS, _tree.cache_clear))
+        _release[-1].daemon = True
+        _release[-1].start()
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -178,14 +190,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _tree(content.value, pattern)
-        for batch in batches:
-            for part in _slices(batch, 1):
-                ids = [bpe.encode(t or "") for t in part.column(1).to_pylist()]
-                bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(bounds, flat.astype(np.int32))],
-                                      names=["doc", "ids"])
+        with _encoder(content.value, pattern) as bpe:
+            for batch in batches:
+                for part in slices(batch, 1):
+                    ids = [bpe.encode(t or "") for t in part.column(1).to_pylist()]
+                    bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                    flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+                    yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(bounds, flat.astype(np.int32))],
+                                          names=["doc", "ids"])
 
     doc = F.col(id_col)
     kind = docs.select(doc).dtypes[0][1]
@@ -199,13 +211,13 @@ def decode_ids(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_
         content = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _tree(content.value, SPLIT_PATTERN)
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                texts = [bpe.decode(ids or []) for ids in part.column(1).to_pylist()]
-                yield pa.record_batch([part.column(0), part.column(1), pa.array(texts, pa.binary())],
-                                      names=["doc", "ids", "decoded"])
+        with _encoder(content.value, SPLIT_PATTERN) as bpe:
+            for batch in batches:
+                for begin in range(0, batch.num_rows, 500):
+                    part = batch.slice(begin, 500)
+                    texts = [bpe.decode(ids or []) for ids in part.column(1).to_pylist()]
+                    yield pa.record_batch([part.column(0), part.column(1), pa.array(texts, pa.binary())],
+                                          names=["doc", "ids", "decoded"])
 
     doc = F.col(id_col)
     kind = encoded.select(doc).dtypes[0][1]
@@ -223,13 +235,13 @@ def round_trip(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_co
         content = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _tree(content.value, SPLIT_PATTERN)
-        for batch in batches:
-            for part in _slices(batch, 1):
-                ids = [bpe.encode(t or "") for t in part.column(1).to_pylist()]
-                yield pa.record_batch([part.column(0), pa.array([x.tobytes() for x in ids], pa.binary()),
-                                       pa.array([bpe.decode(x.tolist()) for x in ids], pa.binary())],
-                                      names=["doc", "packed_ids", "decoded"])
+        with _encoder(content.value, SPLIT_PATTERN) as bpe:
+            for batch in batches:
+                for part in slices(batch, 1):
+                    ids = [bpe.encode(t or "") for t in part.column(1).to_pylist()]
+                    yield pa.record_batch([part.column(0), pa.array([x.tobytes() for x in ids], pa.binary()),
+                                           pa.array([bpe.decode(x.tolist()) for x in ids], pa.binary())],
+                                          names=["doc", "packed_ids", "decoded"])
 
     doc = F.col(id_col)
     return (docs.select(doc.alias("doc"), F.col(text_col).cast("string").alias("text"))

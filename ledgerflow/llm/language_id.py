@@ -14,9 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.textarrays import slices
+
 UNDETERMINED = "und"
 SIZES = (1, 2, 3, 4)  # characters per n-gram
 BITS = 16  # buckets: 2**16
@@ -84,9 +86,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", s
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
         texts: dict[str, int] = {}
-        for batch in batches:
-            langs = np.array(batch.column(1).to_pylist(), object)
-            column = batch.column(0)
+        for part in (part for batch in batches for part in slices(batch, 0)):
+            langs = np.array(part.column(1).to_pylist(), object)
+            column = part.column(0)
             for lang in set(langs):
                 own = np.flatnonzero(langs == lang)
                 texts[lang] = texts.get(lang, 0) + len(own)
@@ -128,30 +130,35 @@ def score(model: LanguageModel, texts: list[str | None]) -> np.ndarray:
     return out
 
 
+def prediction(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """Struct of ``lang_pred`` and ``score`` for a column of texts; see :func:`identify`."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def told(texts: pa.Array, letters: pa.Array) -> pa.Array:
+        model = shared.value
+        names = np.array([*model.languages, UNDETERMINED], object)
+        best, posterior = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+        known = letters.to_numpy(zero_copy_only=False).astype(bool)
+        at = 0
+        for part in slices(pa.record_batch([texts], names=["text"]), 0) if len(model.languages) else ():
+            own = np.flatnonzero(known[at:at + len(part)])
+            if len(own):
+                logs = score(model, part.column(0).take(pa.array(own)).to_pylist())
+                best[at + own] = logs.argmax(1)
+                posterior[at + own] = 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1)
+            at += len(part)
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(posterior)], ["lang_pred", "score"])
+
+    return told(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All columns named ``id_col`` plus ``lang_pred`` and ``score`` for every row.
+    """``id_col``, ``lang_pred`` and ``score`` for every row.
 
     ``score`` is the posterior probability of the predicted language.  A text
     that is null or has no letter is ``und`` with score 0; of equally likely
     languages the alphabetically first is taken.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNDETERMINED], object)
-        for batch in batches:
-            known = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            best, posterior = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
-            if len(model.languages) and known.any():
-                own = np.flatnonzero(known)
-                logs = score(model, batch.column(1).take(pa.array(own)).to_pylist())
-                best[own] = logs.argmax(1)
-                posterior[own] = 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1)
-            yield pa.record_batch([batch.column(0), pa.array(names[best], pa.string()), pa.array(posterior)],
-                                  names=["doc", "lang_pred", "score"])
-
-    kind = docs.select(F.col(id_col)).dtypes[0][1]
-    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    return (docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), letters.alias("letters"))
-            .mapInArrow(run, f"doc {kind}, lang_pred string, score double").withColumnRenamed("doc", id_col))
+    said = prediction(docs.sparkSession, model, F.col(text_col))
+    return docs.select(F.col(id_col), said.alias("said")).select(id_col, "said.*")

@@ -23,11 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.textarrays import (SpanHashes, byte_values, covered, mix, span_hash, stretches, text_bytes,
+from ledgerflow.llm.textarrays import (SpanHashes, byte_values, covered, mix, slices, span_hash, stretches, text_bytes,
                                        word_spans)
 
 _DIRECT = 5  # periods up to this are found by comparing neighbours
-_SLICE_BYTES = 4 << 20  # of text searched at a time, unless one text has more
 _NONE = np.uint64(2**64 - 1)
 RESULT = "n_words long, runs array<struct<start:long,length:long,period:long>>, collapsed_text string"
 
@@ -50,7 +49,7 @@ def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", r
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in slices(batch, 1):
                 yield _searched(part, repeats, min_words)
 
     rows = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -58,14 +57,6 @@ def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", r
     return rows.mapInArrow(search, f"doc {kind}, {RESULT}").withColumnRenamed("doc", id_col)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of some MB of text."""
-    _, bounds = text_bytes(batch["text"])
-    cut = np.flatnonzero(np.diff(bounds[:-1] // _SLICE_BYTES, prepend=-1))
-    for a, b in zip(cut, [*cut[1:], len(batch)]):
-        yield batch.slice(a, b - a)
-
-
 def _searched(batch: pa.RecordBatch, repeats: int, min_words: int) -> pa.RecordBatch:
     data, bounds = text_bytes(batch["text"])
     starts, ends, words = word_spans(data, bounds)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
 from ledgerflow.llm.exchange import stored
-from ledgerflow.llm.textarrays import LOWER, SPACE, runs, text_bytes, word_spans
+from ledgerflow.llm.textarrays import LOWER, SPACE, runs, slices, text_bytes, word_spans
 
 _LANES = np.uint64(0x0101010101010101)
 HASH_SEED = 42
@@ -74,8 +74,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for part in slices(batch, 1, 1 << 20):  # the spans of all shingles take many times the text
                 data, bounds = text_bytes(part.column(1))
                 prints = _majority(*_shingle_hashes(LOWER[data], bounds, words))
                 yield pa.record_batch([part.column(0), pa.array(prints.view(np.int64))], names=["doc", "fingerprint"])

@@ -6,6 +6,8 @@ from Arrow without copying text by text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,6 +37,14 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return flat[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` with some MB of text each, or single rows where one has more."""
+    _, bounds = text_bytes(batch.column(column))
+    cut = np.flatnonzero(np.diff(bounds[:-1] // most_bytes, prepend=-1)).tolist()
+    for a, b in zip(cut, [*cut[1:], len(batch)]):
+        yield batch.slice(a, b - a)
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and the n + 1 word bounds of the texts."""
     solid = ~SPACE[data]
