@@ -18,9 +18,12 @@ from ledgerflow.llm.exchange import stored
 from ledgerflow.sources.tables import read_table
 
 
-def _numbered(docs: DataFrame, label: str) -> DataFrame:
-    """``docs`` with a number for each row, stored so that every reader sees the same one."""
-    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), label)
+def _numbered(docs: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, stored so that every reader sees the same one, and that column's name."""
+    name = "row_number"
+    while name in docs.columns:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), label), name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,9 +32,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     The model learns from the documents' own labels.  Texts without a letter,
     and those with no language that is likelier than all others together, go.
     """
-    told = language_id.identify(docs.select(F.struct(*docs.columns).alias("row"), "text"),
-                                language_id.train(docs), id_col="row")
-    return told.where("score > 0.5").select("row.*")
+    return docs.where(language_id.prediction(spark, language_id.train(docs), F.col("text"))["score"] > 0.5)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -40,18 +41,18 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     One without an id is kept only if its group has no other; of rows that
     share the smallest id, one is kept, chosen by its text.
     """
-    rows = _numbered(docs, "near-duplicate-rows")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "row_number")
-    kept = (simhash.near_duplicates(rows, id_col="row_number").join(rows.select("row_number", order.alias("order")), "row_number")
-            .groupBy("component_id").agg(F.min("order").alias("first")).select("first.row_number"))
-    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
+    rows, number = _numbered(docs, "near-duplicate-rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), number)
+    kept = (simhash.near_duplicates(rows, id_col=number).join(rows.select(number, order.alias("order")), number)
+            .groupBy("component_id").agg(F.min("order").alias("first")).select(f"first.{number}"))
+    return rows.join(kept, number, "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``."""
-    rows = _numbered(docs, "benchmark-rows")
-    leaks = decontamination.find_leaks(rows, read_table(spark, root, "benchmark"), id_col="row_number")
-    return rows.join(leaks.select("row_number").distinct(), "row_number", "left_anti").select(docs.columns)
+    rows, number = _numbered(docs, "benchmark-rows")
+    leaks = decontamination.find_leaks(rows, read_table(spark, root, "benchmark"), id_col=number)
+    return rows.join(leaks.select(number).distinct(), number, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
