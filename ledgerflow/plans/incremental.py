@@ -3,33 +3,34 @@
 The ledger holds one row per (file_path, stage) a stage has finished.  A
 stage picks the landed files it has no row for (an anti join on the path,
 after counting rows per file so only one row per file is shuffled), loads
-them, and only then appends ledger rows for them.  Loads are keyed inserts
-(see :mod:`ledgerflow.operators.merge`), so a replay after a failure at any
-point completes the work without repeating a row.
+them and adds their ledger rows.  All rows of a load become valid in one step
+(see :mod:`ledgerflow.sources.manifest`), so a failure at any point leaves the
+tables as they were, and a replay repeats nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from ledgerflow import schemas
 from ledgerflow.operators import star
-from ledgerflow.operators.clean import clean_bronze, silver_rejects
-from ledgerflow.operators.merge import KeyedTable, insert_if_absent
+from ledgerflow.operators.clean import checked_rows, clean_bronze, kept_of, rejects_of, silver_rejects
+from ledgerflow.operators.merge import FIRST_SEEN, earliest_rows, insert_if_absent
+from ledgerflow.operators.star import GoldTables
 from ledgerflow.operators.taxonomy import Taxonomy
 from ledgerflow.plans import common
-from ledgerflow.plans.warehouse import write_parquet
+from ledgerflow.plans.warehouse import (BASE, BRONZE_TO_SILVER, PRIMARY_KEYS, SILVER_TO_GOLD, STAGES, conform,
+                                        ledger_rows, write_parquet)
 from ledgerflow.session import new_run_dir
+from ledgerflow.sources.manifest import TableSet
 from ledgerflow.sources.tables import read_table, table_path
 
-BRONZE_TO_SILVER = "bronze_to_silver"
-SILVER_TO_GOLD = "silver_to_gold"
-
 
 def files_of(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -55,122 +56,194 @@ def rows_of(bronze: DataFrame, files: DataFrame) -> DataFrame:
     return bronze.join(files.select("file_path"), "file_path", "left_semi")
 
 
-def load_id_of(files: DataFrame) -> str:
-    """A stable id for a set of files: replays of the same load share it.
+def load_id_of(files: DataFrame) -> str | None:
+    """A stable id for a set of files, which replays of the same load share; None for no files.
 
     An order-independent digest (count and sum of 64-bit path hashes),
     combined map-side, so only one row reaches the driver.
     """
     row = files.agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.xxhash64("file_path").cast("decimal(38,0)")).alias("h")).first()
+    if not row["n"]:
+        return None
     text = f"{row['n']}:{row['h']}"
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
-def ledger_marks(files: DataFrame, stage: str) -> DataFrame:
-    return files.select("file_path", F.lit(stage).alias("stage"),
-                        F.current_timestamp().alias("processed_at"))
-
-
 # -- Silver -------------------------------------------------------------------
 
 def incremental_silver_load(bronze: DataFrame, ledger: DataFrame, out_dir: str) -> DataFrame:
-    """Validate unmarked files into ``out_dir/silver`` and mark them.
+    """Validate unmarked files into the tables under ``out_dir`` and mark them.
 
-    Rows go to Silver and rejects to ``silver_rejects`` first; ledger rows for
-    the files (also those whose rows all fail) are written only afterwards.
-    Marks of earlier loads into ``out_dir`` count too, so a rerun loads nothing.
-    Returns the Silver rows written by this load; :func:`loaded_silver` reads
-    those of all finished loads.
+    Silver rows, rejects and ledger marks (also of files whose rows all fail)
+    become valid together.  Marks of earlier loads into ``out_dir`` count too,
+    so a rerun loads nothing.  Returns the Silver rows of this load;
+    :func:`loaded_silver` reads those of all.
     """
-    spark = bronze.sparkSession
-    files = unprocessed_files(bronze, stored_ledger(spark, ledger, out_dir), BRONZE_TO_SILVER).cache()
+    spark, store = bronze.sparkSession, TableSet(bronze.sparkSession, out_dir)
+    files = unprocessed_files(bronze, stored_ledger(spark, ledger, out_dir), BRONZE_TO_SILVER).persist()
     load_id = load_id_of(files)
+    if load_id is None:
+        return spark.createDataFrame([], schemas.SILVER_TXN)
     rows = rows_of(bronze, files)
-    silver_path = os.path.join(out_dir, "silver", f"load_id={load_id}")
-    write_parquet(clean_bronze(rows), silver_path, schemas.SILVER_TXN)
-    write_parquet(silver_rejects(rows), os.path.join(out_dir, "silver_rejects", f"load_id={load_id}"),
-                  schemas.SILVER_REJECT)
-    write_parquet(ledger_marks(files, BRONZE_TO_SILVER),
-                  os.path.join(out_dir, "ledger", f"load_id={load_id}"), schemas.FILE_LEDGER)
+    paths = {name: store.new_part(name, load_id) for name in ("silver", "silver_rejects", "ledger")}
+    write_parquet(clean_bronze(rows), paths["silver"], schemas.SILVER_TXN)
+    write_parquet(silver_rejects(rows), paths["silver_rejects"], schemas.SILVER_REJECT)
+    write_parquet(ledger_rows(files, [BRONZE_TO_SILVER]), paths["ledger"], schemas.FILE_LEDGER)
+    store.put(paths, load_id)
     files.unpersist()
-    return spark.read.schema(schemas.SILVER_TXN).parquet(silver_path)
+    return spark.read.schema(schemas.SILVER_TXN).parquet(paths["silver"])
 
 
-def loaded_silver(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Silver rows of every load that has marked its files.
+def stored_rows(store: TableSet, table: str, schema: StructType) -> DataFrame:
+    """The rows of all valid parts of a table."""
+    paths = [*store.parts(table).values()]
+    return store.spark.read.schema(schema).parquet(*paths) if paths else store.spark.createDataFrame([], schema)
 
-    A load that broke off before has no marks; its files are loaded again
-    under another id, and its own part is never read.
-    """
-    def parts(name: str, schema: StructType) -> DataFrame:
-        with_id = StructType([*schema.fields, StructField("load_id", StringType())])
-        return spark.read.schema(with_id).parquet(os.path.join(out_dir, name))
 
-    finished = parts("ledger", schemas.FILE_LEDGER).select("load_id").distinct()
-    return parts("silver", schemas.SILVER_TXN).join(finished, "load_id", "left_semi").drop("load_id")
+def loaded_silver(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Silver rows of every finished load; what an interrupted one has written isn't read."""
+    return stored_rows(TableSet(spark, out_dir), "silver", schemas.SILVER_TXN)
 
 
-def stored_ledger(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
-    """The given ledger plus every mark written under ``out_dir``."""
-    table = KeyedTable(spark, os.path.join(out_dir, "ledger"), schemas.FILE_LEDGER,
-                       ["file_path", "stage"])
-    return base.select(*schemas.FILE_LEDGER.fieldNames()).unionByName(table.parts())
+def stored_ledger(spark: SparkSession, base: DataFrame | None, out_dir: str) -> DataFrame:
+    """The given ledger, if any, and the marks stored under ``out_dir``."""
+    own = stored_rows(TableSet(spark, out_dir), "ledger", schemas.FILE_LEDGER)
+    marks = own if base is None else base.select(*schemas.FILE_LEDGER.fieldNames()).unionByName(own)
+    return marks.groupBy("file_path", "stage").agg(F.min("processed_at").alias("processed_at"))
 
 
 # -- Gold ---------------------------------------------------------------------
 
 class IncrementalWarehouse:
-    """Stored warehouse tables: given base tables plus load parts."""
+    """The six warehouse tables stored in one folder, with the rows and the ledger behind them.
 
-    def __init__(self, spark: SparkSession, out_dir: str, bases: dict[str, str | None]):
-        keys = {"dim_user": ["user_id"], "dim_date": ["date_id"], "dim_payment": ["payment_id"],
-                "dim_category": ["category_id"], "transaction_fact": ["transaction_id"],
-                "transaction_category_bridge": ["transaction_id", "category_id"]}
+    Each table is a base, given or rebuilt, and the parts of later loads.  Base
+    rows always win; of loaded rows the earliest arrival counts, so the tables
+    are the same for every order and grouping of loads, and after any replay.
+    A load writes its own rows only and reads no stored table.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, bases: dict[str, str | None] | None = None):
+        self.spark = spark
         self.out_dir = out_dir
-        self.tables = {name: KeyedTable(spark, os.path.join(out_dir, name), schema, keys[name],
-                                        bases.get(name))
-                       for name, schema in schemas.WAREHOUSE_TABLES.items()}
-
-    def load(self, silver: DataFrame, taxonomy: Taxonomy, load_id: str) -> dict[str, DataFrame]:
-        """Insert new keys into every table: dimensions, then fact, then bridge.
-
-        The load's Silver rows are persisted once, with their labels
-        (``silver/load_id=<id>``), and read back, so the six table plans share one
-        validated and classified input.  Keys of the base tables keep their stored row; of
-        loaded rows the earliest arrival counts.  Fact rejects are written apart.  Returns the
-        inserted rows.
-        """
-        silver_path = os.path.join(self.out_dir, "silver", f"load_id={load_id}")
-        write_parquet(star.label_rows(silver, taxonomy), silver_path, schemas.LABELED_SILVER)
-        silver = silver.sparkSession.read.schema(schemas.LABELED_SILVER).parquet(silver_path)
-        gold = star.star_schema_of(silver)
-        inserted = {}
-        for name, df in gold.items():
-            inserted[name] = self.tables[name].insert(star.with_first_seen(name, silver, df), load_id)
-        write_parquet(star.fact_rejects(silver),
-                      os.path.join(self.out_dir, "fact_rejects", f"load_id={load_id}"),
-                      schemas.FACT_REJECT)
-        return inserted
+        self.bases = bases or {}
+        self.store = TableSet(spark, out_dir)
 
-    def read(self, name: str) -> DataFrame:
-        return self.tables[name].read()
+    def load(self, silver: DataFrame, taxonomy: Taxonomy, load_id: str, files: DataFrame | None = None) -> None:
+        """Add Silver rows (or :func:`checked_rows`, with their rejects) to every table as load ``load_id``.
 
+        The rows are stored once, with their labels, and all tables are built
+        from there.  They, the fact rejects and the ledger marks of ``files``
+        become valid together.  The same id again replaces the earlier load.
+        """
+        if "reason" not in silver.columns:
+            silver = silver.withColumns({c: F.lit(None).cast("string") for c in ("reason", "raw_amount", "raw_date")})
+        paths = {"checked": self.store.new_part("checked", load_id)}
+        write_parquet(star.label_rows(silver, taxonomy), paths["checked"], schemas.CHECKED_TXN)
+        checked = self.spark.read.schema(schemas.CHECKED_TXN).parquet(paths["checked"])
+        paths |= self._build(kept_of(checked), load_id)
+        paths["silver_rejects"] = write_parquet(rejects_of(checked), self.store.new_part("silver_rejects", load_id), schemas.SILVER_REJECT)
+        if files is not None:
+            paths["ledger"] = write_parquet(ledger_rows(files, STAGES), self.store.new_part("ledger", load_id), schemas.FILE_LEDGER)
+        self.store.put(paths, load_id)
+
+    def _build(self, silver: DataFrame, name: str) -> dict[str, str]:
+        """Write the tables of labelled rows, and the fact rejects, as parts that aren't valid yet."""
+        paths = {"fact_rejects": write_parquet(star.fact_rejects(silver), self.store.new_part("fact_rejects", name), schemas.FACT_REJECT)}
+        for table, df in star.star_schema_of(silver).items():
+            rows = star.with_first_seen(table, silver, df)
+            paths[table] = write_parquet(rows, self.store.new_part(table, name), part_schema(table))
+        return paths
+
+    def _parts(self, name: str) -> dict[str, str]:
+        return {k: v for k, v in self.store.parts(name).items() if k != BASE}
 
-def incremental_gold(bronze: DataFrame, ledger: DataFrame, taxonomy: Taxonomy,
+    def read(self, name: str) -> DataFrame:
+        """Table ``name`` as stored."""
+        schema, keys = schemas.WAREHOUSE_TABLES[name], PRIMARY_KEYS[name]
+        parts, base = self._parts(name), self.store.parts(name).get(BASE) or self.bases.get(name)
+        loaded = self.spark.read.schema(part_schema(name)).parquet(*parts.values()) if parts else None
+        if len(parts) > 1:  # one part has each key once
+            loaded = earliest_rows(loaded, keys, schema.fieldNames())
+        if base is None:
+            return self.spark.createDataFrame([], schema) if loaded is None else conform(loaded, schema)
+        stored = conform(self.spark.read.parquet(base), schema)
+        return stored if loaded is None else stored.unionByName(insert_if_absent(stored, conform(loaded, schema), keys))
+
+    def tables(self) -> GoldTables:
+        return GoldTables(**{name: self.read(name) for name in schemas.WAREHOUSE_TABLES})
+
+    def checked(self) -> DataFrame:
+        """Every row loaded so far, typed and labelled, with the rule it fails."""
+        return stored_rows(self.store, "checked", schemas.CHECKED_TXN)
+
+    def ledger(self, given: DataFrame | None = None) -> DataFrame:
+        return stored_ledger(self.spark, given, self.out_dir)
+
+    def withdraw(self, files: DataFrame) -> None:
+        """Take landed files out, as if they had never arrived.
+
+        Only loads that brought some of them are built again, from their stored
+        rows.  The ledger keeps its marks, so later loads leave the files out.
+        """
+        def rest(checked: DataFrame) -> DataFrame | None:
+            found = not checked.join(files, "file_path", "left_semi").isEmpty()
+            return checked.join(files, "file_path", "left_anti") if found else None
+
+        self._rewrite(rest, lambda silver, name: self._build(silver, name))
+
+    def relabel(self, taxonomy: Taxonomy) -> None:
+        """Give all stored rows their categories by another taxonomy; payers, dates, payments and facts stay."""
+        def categories(silver: DataFrame, name: str) -> dict[str, str]:
+            built = {"dim_category": star.dim_category_of(silver), "transaction_category_bridge": star.category_bridge_of(silver)}
+            return {table: write_parquet(df.withColumn("first_seen", F.lit(None)), self.store.new_part(table, name), part_schema(table))
+                    for table, df in built.items()}
+
+        self._rewrite(lambda checked: star.label_rows(checked.drop("labels"), taxonomy), categories)
+
+    def _rewrite(self, change: Callable[[DataFrame], DataFrame | None],
+                 build: Callable[[DataFrame, str], dict[str, str]]) -> None:
+        """Change the stored rows of each load, build tables from them again, and put all in place in one step."""
+        changed = {}
+        for name, path in self.store.parts("checked").items():
+            rows = change(self.spark.read.schema(schemas.CHECKED_TXN).parquet(path))
+            if rows is not None:
+                new = write_parquet(rows, self.store.new_part("checked", name), schemas.CHECKED_TXN)
+                checked = self.spark.read.schema(schemas.CHECKED_TXN).parquet(new)
+                changed[name] = {"checked": new} | build(kept_of(checked), name)
+        self.store.commit(lambda old: old | {table: old.get(table, {}) | {
+            name: self.store.relative(paths[table]) for name, paths in changed.items() if table in paths}
+            for table in {t for paths in changed.values() for t in paths}})
+
+    def compact(self) -> None:
+        """Merge the parts of all loads into one for each table, so that reading needs no grouping; nothing else changes."""
+        merged, paths = {name: [*self._parts(name)] for name in schemas.WAREHOUSE_TABLES}, {}
+        for name, parts in merged.items():
+            if len(parts) > 1:
+                rows = earliest_rows(self.spark.read.schema(part_schema(name)).parquet(*self._parts(name).values()),
+                                     PRIMARY_KEYS[name], schemas.WAREHOUSE_TABLES[name].fieldNames())
+                paths[name] = write_parquet(rows, self.store.new_part(name, "merged"), part_schema(name))
+        self.store.commit(lambda old: old | {
+            name: {k: v for k, v in old[name].items() if k not in merged[name]} | {os.path.basename(path): self.store.relative(path)}
+            for name, path in paths.items()})
+
+
+def part_schema(table: str) -> StructType:
+    """The columns of a table, and where each row stands in arrival order."""
+    return StructType([*[StructField(f.name, f.dataType) for f in schemas.WAREHOUSE_TABLES[table].fields], FIRST_SEEN])
+
+
+def incremental_gold(bronze: DataFrame, ledger: DataFrame | None, taxonomy: Taxonomy,
                      warehouse: IncrementalWarehouse) -> DataFrame:
-    """Load files not yet marked 'silver_to_gold', then mark them.
+    """Load files not yet marked 'silver_to_gold', and mark them.
 
     Returns the fact table after the load.
     """
-    ledger = stored_ledger(bronze.sparkSession, ledger, warehouse.out_dir)
-    files = unprocessed_files(bronze, ledger, SILVER_TO_GOLD).cache()
+    files = unprocessed_files(bronze, warehouse.ledger(ledger), SILVER_TO_GOLD).persist()
     load_id = load_id_of(files)
-    silver = clean_bronze(rows_of(bronze, files))
-    warehouse.load(silver, taxonomy, load_id)
-    write_parquet(ledger_marks(files, SILVER_TO_GOLD),
-                  os.path.join(warehouse.out_dir, "ledger", f"load_id={load_id}"),
-                  schemas.FILE_LEDGER)
+    if load_id is not None:
+        warehouse.load(checked_rows(rows_of(bronze, files)), taxonomy, load_id, files)
     files.unpersist()
     return warehouse.read("transaction_fact")
 

@@ -9,8 +9,9 @@ written tables before reporting row counts.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +23,14 @@ from ledgerflow.operators.star import GoldTables
 from ledgerflow.operators.taxonomy import Taxonomy
 from ledgerflow.plans import common, reports
 from ledgerflow.session import new_run_dir
+from ledgerflow.sources.manifest import TableSet
 from ledgerflow.sources.tables import read_table, table_path
 
+BRONZE_TO_SILVER = "bronze_to_silver"
+SILVER_TO_GOLD = "silver_to_gold"
+STAGES = (BRONZE_TO_SILVER, SILVER_TO_GOLD)
+BASE = "base"  # the part of a stored table whose rows win over all loaded ones
+
 PRIMARY_KEYS = {
     "dim_user": ["user_id"],
     "dim_date": ["date_id"],
@@ -58,6 +65,13 @@ def write_parquet(df: DataFrame, path: str, schema: StructType | None = None,
     return path
 
 
+def write_counted(df: DataFrame, path: str, schema: StructType | None = None) -> int:
+    """Write ``df`` and return its number of rows, counted on the way."""
+    seen = Observation()
+    write_parquet((conform(df, schema) if schema is not None else df).observe(seen, F.count(F.lit(1)).alias("n")), path)
+    return seen.get["n"]
+
+
 def count_rows(spark: SparkSession, paths: list[tuple[str, str]]) -> DataFrame:
     """(table_name, n_rows) for written tables, counted by Spark."""
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -153,20 +167,25 @@ def load_gold_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return load_star_schema(common.bronze(spark, root), common.taxonomy(spark, root), out_dir)
 
 
-def ledger_rows(bronze: DataFrame, stages: list[str]) -> DataFrame:
-    """One ledger row per distinct landed file and stage, stamped now."""
-    files = bronze.select("file_path").distinct()
-    stage_col = F.explode(F.array(*[F.lit(s) for s in stages])).alias("stage")
-    return files.select("file_path", stage_col, F.current_timestamp().alias("processed_at"))
+def ledger_rows(files: DataFrame, stages: Sequence[str]) -> DataFrame:
+    """One ledger row per distinct file and stage, stamped now."""
+    stage = F.explode(F.array(*map(F.lit, stages))).alias("stage")
+    return files.select("file_path").distinct().select("file_path", stage, F.current_timestamp().alias("processed_at"))
 
 
 def rebuild(bronze: DataFrame, taxonomy: Taxonomy, out_dir: str) -> DataFrame:
-    """Replace all six tables and reset the file ledger from every landed file."""
-    spark = bronze.sparkSession
-    counts = load_star_schema(bronze, taxonomy, out_dir)
-    ledger_path = write_parquet(ledger_rows(bronze, ["bronze_to_silver", "silver_to_gold"]),
-                                os.path.join(out_dir, "file_ledger"), schemas.FILE_LEDGER)
-    return counts.unionByName(count_rows(spark, [("file_ledger", ledger_path)]))
+    """Replace all tables of the warehouse in ``out_dir``, and its ledger, by those of the landed rows given.
+
+    Readers see the old tables until all new ones are written and verified.
+    Later loads into ``out_dir`` add to the rebuilt tables.
+    """
+    spark, store = bronze.sparkSession, TableSet(bronze.sparkSession, out_dir)
+    paths = build_warehouse(bronze, taxonomy, store.new_part("rebuilt", "all"))
+    verify_warehouse(dict(read_warehouse(spark, paths).items()))
+    paths["ledger"] = store.new_part("ledger", BASE)
+    write_parquet(ledger_rows(bronze, STAGES), paths["ledger"], schemas.FILE_LEDGER)
+    store.replace(paths, BASE)
+    return count_rows(spark, [(name, paths[name]) for name in schemas.WAREHOUSE_TABLES] + [("file_ledger", paths["ledger"])])
 
 
 def rebuild_warehouse(spark: SparkSession, root: str) -> DataFrame:

@@ -22,17 +22,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def _status(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop's file system of ``path``, which may be any URI Spark can read, and the path in it."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
     return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    files, at = _status(spark, path)
+    files, at = file_system(spark, path)
     return files.exists(at)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    files, at = _status(spark, path)
+    files, at = file_system(spark, path)
     return files.exists(at) and files.getFileStatus(at).isDirectory()
