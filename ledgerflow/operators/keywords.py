@@ -10,13 +10,16 @@ Two shapes of work:
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import category_key
 from ledgerflow.functions.text import classifier_text
 from ledgerflow.operators.star import label_rows
-from ledgerflow.operators.taxonomy import Taxonomy
+from ledgerflow.operators.taxonomy import Taxonomy, let, literal_array
 
 OTHER = "other"
 
@@ -87,3 +90,35 @@ def unlabeled_share_by_merchant(silver: DataFrame, taxonomy: Taxonomy) -> DataFr
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.size("labels") == 0, 1)).alias("n_unlabeled"))
     return counts.withColumn("share", F.col("n_unlabeled") / F.col("n_rows"))
+
+
+_KEYWORD = "ordinal:int,category:string,place:int,keyword:string,copies:int,alone:string"
+
+
+def keyword_impact(silver: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Per category and keyword: rows that hold it, only inside longer words, and whose labels depend on it.
+
+    A keyword is inside a word if a letter or digit stands next to it.  Labels
+    depend on it if they change once the keyword is taken out of this category
+    alone.  Each distinct text is judged once.
+    """
+    entries = [{"ordinal": c.ordinal, "category": c.name, "place": place, "keyword": word, "copies": copies,
+                "alone": rf"(?<![\p{{L}}\p{{Nd}}]){re.escape(word)}(?![\p{{L}}\p{{Nd}}])"}
+               for place, c in enumerate(taxonomy.categories) for word, copies in Counter(c.keywords).items() if word]
+    words = literal_array(entries, _KEYWORD)
+    texts = (silver.select(classifier_text(F.col("description"), F.col("merchant")).alias("text"))
+             .groupBy("text").agg(F.count(F.lit(1)).alias("n")))
+    scored = texts.select("text", "n", taxonomy.scores(F.col("text")).alias("scores"))
+    ranked = scored.select("*", F.array_max("scores").alias("top")).select(
+        "*", F.size(F.filter("scores", lambda s: s == F.col("top"))).alias("n_top"),
+        F.coalesce(F.array_max(F.filter("scores", lambda s: s < F.col("top"))), F.lit(0)).alias("second"))
+    hits = ranked.select("*", F.explode(let(words, lambda all_: F.filter(all_, lambda w: F.col("text").contains(w["keyword"])))).alias("word"))
+    score = F.get("scores", F.col("word.place"))
+    stays_first = (F.col("n_top") == 1) & (score - F.col("word.copies") > F.col("second"))
+    counts = hits.groupBy("word.ordinal", "word.keyword").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(~F.regexp_like("text", F.col("word.alone")), F.col("n")).otherwise(0)).alias("n_inside_words"),
+        F.sum(F.when((score == F.col("top")) & ~stays_first, F.col("n")).otherwise(0)).alias("n_decisive"))
+    every = silver.sparkSession.range(1).select(F.inline(words)).select("ordinal", "category", "keyword")
+    return every.join(counts, ["ordinal", "keyword"], "left").select(
+        "ordinal", "category", "keyword", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_inside_words", "n_decisive")])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # The whole taxonomy goes to every task; a table over this size is no taxonomy.
 MAX_TAXONOMY_BYTES = 64 << 20
-_LITERAL = "array<struct<ordinal:int,category:string,keywords:array<string>>>"
+_LITERAL = "ordinal:int,category:string,keywords:array<string>"
 
 
 @dataclass(frozen=True)
@@ -47,13 +47,9 @@ class Taxonomy:
     # -- expressions ---------------------------------------------------------
 
     def literal(self) -> Column:
-        """The taxonomy as one literal array<struct<ordinal, category, keywords>>.
-
-        Parsed from one JSON text while planning, which takes one call however
-        many categories and keywords there are.
-        """
+        """The taxonomy as one literal array<struct<ordinal, category, keywords>>."""
         rows = [{"ordinal": c.ordinal, "category": c.name, "keywords": c.keywords} for c in self.categories]
-        return F.from_json(F.lit(json.dumps(rows)), _LITERAL)
+        return literal_array(rows, _LITERAL)
 
     def _scores_of(self, t: Column) -> Column:
         return F.transform(self.literal(), lambda c: F.size(
@@ -91,6 +87,15 @@ class Taxonomy:
             F.element_at(scores, i + 1).alias("score")))
 
 
+def literal_array(rows: list[dict], fields: str) -> Column:
+    """``rows`` as one literal array of structs.
+
+    Parsed from one JSON text while planning, which takes one call however
+    many rows there are.
+    """
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+
+
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
     return F.element_at(F.transform(F.array(value), body), 1)

@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow import schemas
 from ledgerflow.functions.keys import minute_key, minute_of_key
 from ledgerflow.operators import messages as msg
-from ledgerflow.operators.clean import clean_bronze, valid_rows
+from ledgerflow.operators.clean import checked_rows, clean_bronze, valid_rows
+from ledgerflow.operators.star import build_category_bridge
 from ledgerflow.operators.taxonomy import Taxonomy
 from ledgerflow.plans import common
 from ledgerflow.plans.incremental import IncrementalWarehouse
@@ -80,7 +81,7 @@ def read_update_log(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> D
 # -- landing ------------------------------------------------------------------
 
 def land_topic(messages: DataFrame, out_dir: str, checkpoint: str,
-               available_now: bool = True, every: str | None = None) -> StreamingQuery:
+               available_now: bool = True, every: str | None = None, keep: Sequence[str] = ()) -> StreamingQuery:
     """Land decodable messages as Bronze Parquet (at most 100 rows per file).
 
     With ``every``, the query keeps running and writes what has arrived after
@@ -95,7 +96,7 @@ def land_topic(messages: DataFrame, out_dir: str, checkpoint: str,
         F.count(F.when(F.col("status") != msg.OK, 1)).alias("skipped"))
     landed = tagged.where(F.col("status") == msg.OK).select(
         *[msg.raw_field(c) for c in schemas.RAW_FIELDS], F.col("_text").alias("raw_value"),
-        "partition", "offset", "timestamp")
+        "partition", "offset", "timestamp", *keep)
     writer = (landed.writeStream.format("parquet")
                     .option("checkpointLocation", checkpoint)
                     .option("maxRecordsPerFile", BRONZE_FILE_ROWS)
@@ -118,6 +119,14 @@ def land_stream_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 # -- Silver -------------------------------------------------------------------
 
+def check_stream(bronze_stream: DataFrame, out_dir: str, checkpoint: str,
+                 available_now: bool = True, every: str | None = None) -> StreamingQuery:
+    """Type landed rows into Silver Parquet; those that fail validation are kept with the rule they fail."""
+    writer = (checked_rows(bronze_stream).writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint).option("path", out_dir))
+    return _run(writer, available_now, every)
+
+
 def clean_stream(bronze_stream: DataFrame, out_dir: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
     """Validate landed rows into Silver Parquet through a checkpointed sink."""
@@ -136,19 +145,16 @@ def stream_silver_clean(spark: SparkSession, root: str) -> DataFrame:
 
 # -- Gold ---------------------------------------------------------------------
 
-def gold_upsert_stream(bronze_stream: DataFrame, taxonomy: Taxonomy,
-                       warehouse: IncrementalWarehouse, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Per micro-batch: validate, then insert new keys into every warehouse table."""
+def gold_upsert_stream(rows: DataFrame, taxonomy: Taxonomy, warehouse: IncrementalWarehouse, checkpoint: str,
+                       available_now: bool = True, every: str | None = None) -> StreamingQuery:
+    """Per micro-batch of landed or already checked rows: insert new keys into every warehouse table, all at once."""
     def load(batch: DataFrame, batch_id: int) -> None:
-        warehouse.load(clean_bronze(batch), taxonomy, f"batch-{batch_id}")
-    writer = (bronze_stream.writeStream.option("checkpointLocation", checkpoint)
-                           .foreachBatch(load))
-    return _run(writer, available_now)
+        warehouse.load(batch if "reason" in batch.columns else clean_bronze(batch), taxonomy, f"batch-{batch_id}")
+    return _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load), available_now, every)
 
 
-def stream_gold_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Load each micro-batch of landed rows into the stored fact table."""
+def _upserted(spark: SparkSession, root: str) -> IncrementalWarehouse:
+    """The stored warehouse after all landed rows have passed as a stream."""
     run = new_run_dir(spark, "gold-stream")
     warehouse = IncrementalWarehouse(spark, os.path.join(run, "warehouse"),
                                      {"transaction_fact": table_path(root, "fact_prior"),
@@ -156,7 +162,27 @@ def stream_gold_upsert(spark: SparkSession, root: str) -> DataFrame:
     source = parquet_stream(spark, table_path(root, "bronze_txn"), schemas.BRONZE_TXN, 1)
     gold_upsert_stream(source, common.taxonomy(spark, root), warehouse,
                        os.path.join(run, "_checkpoint")).awaitTermination()
-    return warehouse.read("transaction_fact")
+    return warehouse
+
+
+def stream_gold_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Load each micro-batch of landed rows into the stored fact table."""
+    return _upserted(spark, root).read("transaction_fact")
+
+
+def bridge_completeness(warehouse: IncrementalWarehouse, expected: DataFrame) -> DataFrame:
+    """For each fact with ``expected`` category links: how many there are, and how many the stored bridge holds."""
+    key = ["transaction_id", "category_id"]
+    stored = warehouse.read("transaction_category_bridge").select(*key, F.lit(1).alias("stored"))
+    found = (expected.join(warehouse.read("transaction_fact").select("transaction_id"), "transaction_id", "left_semi")
+             .join(stored, key, "left").groupBy("transaction_id")
+             .agg(F.count(F.lit(1)).alias("n_expected"), F.count("stored").alias("n_stored")))
+    return found.withColumn("missing", F.col("n_stored") == 0)
+
+
+def stream_bridge_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Load all landed rows as a stream, then compare the stored bridge with the links that the raw rows give."""
+    return bridge_completeness(_upserted(spark, root), build_category_bridge(common.silver(spark, root), common.taxonomy(spark, root)))
 
 
 # -- running aggregates over the topic ----------------------------------------
