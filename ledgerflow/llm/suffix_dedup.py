@@ -27,7 +27,8 @@ from ledgerflow.llm.textarrays import byte_values, covered, distinct, runs, span
 SEED = 24
 STRETCH = "home int, bucket int, hashes binary, wholes binary, docs binary, sizes binary, text binary"
 _SLICE = 1 << 20  # bytes of text that are hashed at a time
-_ARRAY_BYTES = 2 << 20  # of text that one suffix array covers, unless a single minimiser has more
+_ARRAY_BYTES = 1 << 20  # of text that one suffix array covers, unless a single minimiser has more
+_TEXT_BYTES = 16 << 20  # of text that is unpacked at a time
 
 
 class _Home:
@@ -183,12 +184,18 @@ def _search(table: pa.Table, length: int) -> pa.Table:
     seeds = exchange.hashes_of(table)
     wholes, docs = exchange.numbers_of(table, "wholes", np.uint64), exchange.numbers_of(table, "docs")
     sizes = exchange.numbers_of(table, "sizes", np.int32).astype(np.int64)
-    text = np.frombuffer(b"".join(map(zstandard.decompress, table["text"].to_pylist())), np.uint8)
-    begin, order = np.cumsum(sizes) - sizes, np.argsort(seeds, kind="stable")
+    ends = np.cumsum([len(x.as_buffer()) // 8 for x in table["wholes"]])
+    order = np.argsort(seeds, kind="stable")
     new = np.flatnonzero(np.diff(seeds[order], prepend=~seeds[order[:1]]))
-    cut = new[np.diff((np.cumsum(sizes[order]) - sizes[order])[new] // _ARRAY_BYTES, prepend=-1) != 0]
+    before = (np.cumsum(sizes[order]) - sizes[order])[new]
+    first = np.diff(before // _ARRAY_BYTES, prepend=-1) != 0
+    cut, load = new[first], np.diff(before[first] // _TEXT_BYTES, prepend=-1) != 0
+    loads = [*seeds[order[cut[load]]], None]
     told, offset, places, done = np.zeros(len(seeds), np.int64), np.zeros(len(seeds), np.int64), [], 0
-    for a, b in zip(cut, [*cut[1:], len(order)]):
+    for a, b, next_text in zip(cut, [*cut[1:], len(order)], load):
+        if next_text:
+            text = begin = None  # the last one can go before the next is read
+            text, begin = _text_between(table, seeds, sizes, ends, loads.pop(0), loads[0])
         own = order[a:b]
         told[own], at, found = _earlier_parts(seeds[own], wholes[own], docs[own], sizes[own],
                                               lambda i: text[runs(begin[own[i]], sizes[own[i]])], length)
@@ -196,7 +203,6 @@ def _search(table: pa.Table, length: int) -> pa.Table:
         places.append(found.astype(np.int32))
         done += len(found)
     found, rows = np.concatenate(places), []
-    ends = np.cumsum([len(x) // 8 for x in table["wholes"].to_pylist()])
     for home, a, b in zip(table["home"].to_pylist(), [0, *ends[:-1]], ends):
         hit = a + np.flatnonzero(told[a:b])
         if len(hit):
@@ -207,6 +213,24 @@ def _search(table: pa.Table, length: int) -> pa.Table:
     return pa.table({n: pa.array([r[i] for r in rows], k) for i, (n, k) in enumerate(zip(names, kinds))})
 
 
+def _text_between(table: pa.Table, seeds: np.ndarray, sizes: np.ndarray, ends: np.ndarray, low: np.uint64,
+                  high: np.uint64 | None) -> tuple[np.ndarray, np.ndarray]:
+    """The text of the stretches with minimisers from ``low`` up to ``high``, and where each begins in it.
+
+    Every row of the table has its stretches in the order of their minimisers.
+    """
+    before, begin, parts, done = np.append(0, np.cumsum(sizes)), np.zeros(len(seeds), np.int64), [], 0
+    for packed, a, b in zip(table["text"], [0, *ends[:-1]], ends):
+        i = a + np.searchsorted(seeds[a:b], low)
+        j = b if high is None else a + np.searchsorted(seeds[a:b], high)
+        if i < j:
+            text = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
+            parts.append(text[before[i] - before[a]:before[j] - before[a]].copy())
+            begin[i:j] = before[i:j] - before[i] + done
+            done += len(parts[-1])
+    return np.concatenate(parts), begin
+
+
 def _earlier_parts(seeds: np.ndarray, wholes: np.ndarray, docs: np.ndarray, sizes: np.ndarray, text_of,
                    length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per stretch: how many of its windows an earlier document has (-1: all), and where their places begin.
