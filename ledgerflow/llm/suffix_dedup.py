@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm import exchange
-from ledgerflow.llm.textarrays import byte_values, covered, distinct, runs, span_hash, text_bytes
+from ledgerflow.llm.textarrays import byte_values, covered, distinct, release_memory, runs, span_hash, text_bytes
 
 SEED = 24
 STRETCH = "home int, bucket int, hashes binary, wholes binary, docs binary, sizes binary, text binary"
@@ -35,6 +35,7 @@ class _Home:
     """The bytes of one home's documents, ordered by document, and their stretches."""
 
     def __init__(self, table: pa.Table, length: int):
+        release_memory()
         docs = exchange.doc_order(table)
         order = np.argsort(docs, kind="stable")
         self.table, self.docs = table.take(pa.array(order)), docs[order]
@@ -181,6 +182,7 @@ def _search(table: pa.Table, length: int) -> pa.Table:
 
     Stretches are taken in order of their minimisers, some MB at a time.
     """
+    release_memory()
     seeds = exchange.hashes_of(table)
     wholes, docs = exchange.numbers_of(table, "wholes", np.uint64), exchange.numbers_of(table, "docs")
     sizes = exchange.numbers_of(table, "sizes", np.int32).astype(np.int64)

@@ -37,6 +37,12 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return flat[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which allocators otherwise keep for a worker's next task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of ``batch`` with some MB of text each, or single rows where one has more."""
     _, bounds = text_bytes(batch.column(column))
