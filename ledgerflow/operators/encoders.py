@@ -1,102 +1,36 @@
-"""Text encoders for the embedding classifier, run as Arrow-batched pandas UDFs.
+"""Text vectors for the embedding classifier.
 
-An encoder maps a batch of texts to fixed-size float vectors.  It is built
-once per Python worker (``_CACHE``) and applied to whole Arrow batches, the
-way a sentence-transformer model is served from Spark.
-
-* :class:`OnnxSentenceEncoder` runs an exported sentence-transformer (an ONNX
-  file plus its ``tokenizer.json``) with mean pooling and L2 normalisation;
-  it needs the model files on every worker.
-* :class:`HashingEncoder` is a dependency-free stand-in for environments with
-  no model: signed feature hashing of word unigrams and character trigrams,
-  L2-normalised.  It is deterministic, so equal texts get equal vectors.
+Any function from a text column to an ``array<float>`` column can serve as an
+encoder, for example a pandas UDF around a sentence model.  The one here needs
+no model: it hashes the words and letter triples of the whole text.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
-
-_CACHE: dict[tuple, object] = {}
-
-
-class HashingEncoder:
-    def __init__(self, dim: int = 48):
-        self.dim = dim
-
-    def _bucket(self, token: str) -> tuple[int, float]:
-        h = int.from_bytes(hashlib.blake2b(token.encode("utf-8"), digest_size=8).digest(), "little")
-        return h % self.dim, (1.0 if (h >> 63) & 1 else -1.0)
-
-    def encode(self, texts: list[str]) -> np.ndarray:
-        out = np.zeros((len(texts), self.dim), dtype=np.float32)
-        for i, text in enumerate(texts):
-            t = f" {text or ''} "
-            feats = (text or "").split() + [t[j:j + 3] for j in range(max(len(t) - 2, 0))]
-            for tok in feats:
-                b, sign = self._bucket(tok)
-                out[i, b] += sign
-        norms = np.linalg.norm(out, axis=1, keepdims=True)
-        return np.divide(out, norms, out=np.zeros_like(out), where=norms > 0)
-
 
-class OnnxSentenceEncoder:
-    def __init__(self, model_dir: str, max_length: int = 128):
-        import onnxruntime as ort
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(os.path.join(model_dir, "tokenizer.json"))
-        self.tokenizer.enable_truncation(max_length)
-        self.tokenizer.enable_padding()
-        self.session = ort.InferenceSession(os.path.join(model_dir, "model.onnx"))
-        self.inputs = {i.name for i in self.session.get_inputs()}
+from ledgerflow.operators.taxonomy import let
 
-    def encode(self, texts: list[str]) -> np.ndarray:
-        enc = self.tokenizer.encode_batch([t or "" for t in texts])
-        ids = np.array([e.ids for e in enc], dtype=np.int64)
-        mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-        feed = {"input_ids": ids, "attention_mask": mask}
-        if "token_type_ids" in self.inputs:
-            feed["token_type_ids"] = np.zeros_like(ids)
-        hidden = self.session.run(None, feed)[0]
-        summed = (hidden * mask[..., None]).sum(axis=1)
-        pooled = summed / np.maximum(mask.sum(axis=1, keepdims=True), 1)
-        norms = np.linalg.norm(pooled, axis=1, keepdims=True)
-        return (pooled / np.maximum(norms, 1e-12)).astype(np.float32)
+Encoder = Callable[[Column], Column]
 
 
-def encoder_available(model_dir: str | None) -> bool:
-    return bool(model_dir) and os.path.exists(os.path.join(model_dir, "model.onnx"))
+def hashed_vector(text: Column, dim: int = 48) -> Column:
+    """Unit vector of signed feature counts; zeros for an empty or null text.
 
-
-def _get(kind: str, arg) -> object:
-    key = (kind, arg)
-    if key not in _CACHE:
-        _CACHE[key] = OnnxSentenceEncoder(arg) if kind == "onnx" else HashingEncoder(int(arg))
-    return _CACHE[key]
-
-
-def encode_column(text: Column, model_dir: str | None = None, dim: int = 48,
-                  batch_size: int = 32) -> Column:
-    """array<float> vectors of ``text``, batched through a pandas UDF.
-
-    Text hashes are only used if no model is named.
+    Texts that share words or parts of words get similar vectors, and equal
+    texts equal ones.
     """
-    if model_dir and not encoder_available(model_dir):
-        raise ValueError(f"no model.onnx in {model_dir}")
-    kind, arg = ("onnx", model_dir) if encoder_available(model_dir) else ("hash", dim)
-
-    @F.pandas_udf(ArrayType(FloatType()))
-    def encode(texts: pd.Series) -> pd.Series:
-        enc = _get(kind, arg)
-        values = texts.fillna("").tolist()
-        parts = [enc.encode(values[i:i + batch_size]) for i in range(0, len(values), batch_size)]
-        mat = np.concatenate(parts) if parts else np.zeros((0, dim), dtype=np.float32)
-        return pd.Series([row.tolist() for row in mat])
-
-    return encode(text)
+    padded = F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" "))
+    words = F.filter(F.split(padded, r"\s+"), lambda w: w != "")
+    triples = let(padded, lambda t: F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - 2, F.lit(1))),
+                                                lambda i: F.substring(t, i, F.lit(3))))
+    hashes = F.when(F.trim(padded) == "", F.array().cast("array<bigint>")).otherwise(
+        F.transform(F.concat(words, triples), lambda token: F.xxhash64(token)))
+    counts = let(hashes, lambda all_: F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda place: F.aggregate(
+        all_, F.lit(0.0), lambda total, h: total + F.when(F.pmod(h, F.lit(dim)) != place, 0.0).when(h < 0, -1.0).otherwise(1.0))))
+    length = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda total, x: total + x * x))
+    return let(counts, lambda v: let(length(v), lambda n: F.transform(
+        v, lambda x: F.when(n > 0, x / n).otherwise(0.0).cast("float"))))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import classifier_text
 from ledgerflow.operators import embedding as emb
-from ledgerflow.operators.encoders import encode_column, encoder_available
+from ledgerflow.operators.encoders import Encoder, hashed_vector
 from ledgerflow.operators.keywords import distinct_texts
+from ledgerflow.operators.star import label_rows
+from ledgerflow.operators.taxonomy import Taxonomy
 from ledgerflow.operators.taxonomy import prototype_texts as _prototype_texts
 from ledgerflow.plans import common
 from ledgerflow.sources.tables import read_table
@@ -61,34 +63,31 @@ def transaction_embedding_labels(spark: SparkSession, root: str) -> DataFrame:
     return label_rows_by_vectors(common.silver(spark, root), labels)
 
 
-def encode_texts(texts: DataFrame, protos: DataFrame, model_dir: str | None = None,
-                 dim: int = 48) -> DataFrame:
+def encode_texts(texts: DataFrame, protos: DataFrame, encoder: Encoder = hashed_vector) -> DataFrame:
     """(kind, key, text, vector): distinct classifier texts and category prototypes."""
     t = texts.select(F.lit("text").alias("kind"), F.col("text").alias("key"), "text")
     p = protos.select(F.lit("category").alias("kind"), F.col("category").alias("key"),
                       F.col("prototype_text").alias("text"))
-    both = t.unionByName(p)
-    return both.withColumn("vector", encode_column(F.col("text"), model_dir, dim))
+    return t.unionByName(p).withColumn("vector", encoder(F.col("text")))
 
 
-def embed_texts(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+def embed_texts(spark: SparkSession, root: str, encoder: Encoder = hashed_vector) -> DataFrame:
     """Encode each distinct classifier text and each category prototype text."""
     texts = distinct_texts(common.bronze(spark, root))
     protos = _prototype_texts(read_table(spark, root, "spend_taxonomy"))
-    return encode_texts(texts, protos, model_dir)
+    return encode_texts(texts, protos, encoder)
 
 
-def auto_classify_rows(silver: DataFrame, taxonomy, category_vectors: DataFrame | None,
-                       model_dir: str | None = None) -> DataFrame:
-    """Label Silver rows by embeddings when an encoder is available, else by keywords.
+def auto_classify_rows(silver: DataFrame, taxonomy: Taxonomy, category_vectors: DataFrame | None,
+                       encoder: Encoder | None = None) -> DataFrame:
+    """Label Silver rows by embeddings if there is an encoder, else by keywords.
 
     The mode is chosen once, before any row is processed, and either mode
     labels every row.
     """
-    from ledgerflow.operators.star import label_rows
-    if category_vectors is not None and encoder_available(model_dir):
+    if category_vectors is not None and encoder is not None:
         protos = emb.Prototypes.from_frame(category_vectors)
-        vectors = distinct_texts(silver).withColumn("vector", encode_column(F.col("text"), model_dir))
+        vectors = distinct_texts(silver).withColumn("vector", encoder(F.col("text")))
         labels = emb.embedding_labels(vectors, protos)
         out = label_rows_by_vectors(silver, labels).withColumn("mode", F.lit("embedding"))
     else:
@@ -98,7 +97,7 @@ def auto_classify_rows(silver: DataFrame, taxonomy, category_vectors: DataFrame
     return out.select("arrival_seq", "file_path", "transaction_id", "mode", "labels")
 
 
-def auto_classify(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Classify every Silver row, by embeddings if ``model_dir`` holds an encoder, else by keywords."""
+def auto_classify(spark: SparkSession, root: str, encoder: Encoder | None = None) -> DataFrame:
+    """Classify every Silver row, by embeddings with ``encoder``, else by keywords."""
     return auto_classify_rows(common.silver(spark, root), common.taxonomy(spark, root),
-                              read_table(spark, root, "category_vectors"), model_dir)
+                              read_table(spark, root, "category_vectors"), encoder)

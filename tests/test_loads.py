@@ -11,6 +11,7 @@ from ledgerflow.functions.parsing import parse_transaction_date
 from ledgerflow.operators import messages as msg
 from ledgerflow.operators.clean import clean_bronze, kept_of, silver_rejects
 from ledgerflow.operators.dedup import first_values_by_key
+from ledgerflow.operators.encoders import hashed_vector
 from ledgerflow.plans import embeddings, incremental, warehouse
 from ledgerflow.plans.common import taxonomy
 from ledgerflow.sources.tables import read_table
@@ -93,6 +94,18 @@ def test_auto_classify_labels_every_row_without_an_encoder(spark, data_dir):
     assert got.where("labels is null or mode <> 'keyword'").count() == 0 < got.count()
 
 
+def test_whole_texts_are_encoded(spark, data_dir):
+    long = "word " * 2000
+    df = spark.createDataFrame([("a", "blue gym fee"), ("b", "blue gym fees"), ("c", "red car"), ("d", ""), ("e", None), ("f", long), ("g", long + "x" * 900)],
+                               "k string, text string")
+    v = {r[0]: r[1] for r in df.select("k", hashed_vector(df.text)).collect()}
+    dot = lambda a, b: sum(x * y for x, y in zip(v[a], v[b]))
+    assert dot("a", "a") == pytest.approx(1) and dot("a", "b") > .7 > dot("a", "c") and not any(v["d"]) and not any(v["e"])
+    assert dot("f", "g") < .99 and {len(x) for x in v.values()} == {48}
+    got = embeddings.auto_classify(spark, os.path.join(data_dir, "odd"), hashed_vector)
+    assert got.where("labels is null or mode <> 'embedding'").isEmpty() and not got.isEmpty()
+
+
 def test_payment_and_category_dimensions_need_no_sort(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     for build in (warehouse.build_dim_payment, warehouse.build_dim_category):
