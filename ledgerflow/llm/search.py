@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import exchange
-from ledgerflow.llm.textarrays import LOWER, byte_values, distinct, runs, span_hash, text_bytes, word_spans
+from ledgerflow.llm.textarrays import LOWER, byte_values, distinct, release_memory, runs, span_hash, text_bytes, word_spans
 
 BLOCK = 64  # documents per block
 K1, B = 1.2, 0.75
@@ -204,6 +204,7 @@ def top_k(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col:
                     own.append(part.select(["id", "text"]).rename_columns(["doc", "text"]))
                     continue
                 if own:
+                    release_memory()  # of the shard before
                     table, own = pa.concat_tables(own), []
                     index = Shard(exchange.doc_order(table), table["text"].combine_chunks(), average)
                 if index is not None:
