@@ -210,7 +210,8 @@ def top_k(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col:
                 if index is not None:
                     yield _answered(index, part, k)
 
-    found = (rows_.unionByName(wanted).repartition(shards, "shard").sortWithinPartitions("shard", "query")
+    # more partitions than shards, so that few of them get two
+    found = (rows_.unionByName(wanted).repartition(4 * shards, "shard").sortWithinPartitions("shard", "query")
              .mapInArrow(find, "query_id long, doc long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), "doc")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
