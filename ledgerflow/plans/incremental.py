@@ -171,9 +171,18 @@ class IncrementalWarehouse:
         stored = conform(self.spark.read.parquet(base), schema)
         return stored if loaded is None else stored.unionByName(insert_if_absent(stored, conform(loaded, schema), keys))
 
+    def fact_origins(self) -> DataFrame:
+        """For each loaded fact, ``first_seen``: the arrival order of the row it was built from."""
+        rows = stored_rows(self.store, "transaction_fact", part_schema("transaction_fact"))
+        return rows.where("first_seen is not null").groupBy("transaction_id").agg(F.min("first_seen").alias("first_seen"))
+
     def tables(self) -> GoldTables:
         return GoldTables(**{name: self.read(name) for name in schemas.WAREHOUSE_TABLES})
 
+    def fact_rejects(self) -> DataFrame:
+        """Valid rows loaded so far that give no fact, with the reason."""
+        return stored_rows(self.store, "fact_rejects", schemas.FACT_REJECT)
+
     def checked(self) -> DataFrame:
         """Every row loaded so far, typed and labelled, with the rule it fails."""
         return stored_rows(self.store, "checked", schemas.CHECKED_TXN)

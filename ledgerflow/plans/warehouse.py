@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from ledgerflow import schemas
 from ledgerflow.functions.keys import key_text, hash_key
-from ledgerflow.operators import star
+from ledgerflow.operators import segments, star
 from ledgerflow.operators.clean import checked_rows, kept_of, rejects_of
 from ledgerflow.operators.star import GoldTables
 from ledgerflow.operators.taxonomy import Taxonomy
@@ -272,6 +272,22 @@ def build_spend_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.SPEND_AGGREGATE).parquet(path)
 
 
+def segment_payers(spark: SparkSession, root: str) -> DataFrame:
+    """Eight groups of payers who spend on similar things; the size and mean profile of each is written beside the result.
+
+    A profile holds the share of a payer's facts in every category, and of
+    those in none.
+    """
+    run = new_run_dir(spark, "segments")
+    categories = [*(c.name for c in common.taxonomy(spark, root).categories), reports.UNCLASSIFIED]
+    facts = reports.fact_categories(common.labeled_gold(spark, root))
+    path = write_parquet(segments.spending_profiles(facts, categories), os.path.join(run, "profiles"))
+    profiles = spark.read.parquet(path)
+    segmented = segments.with_segment(profiles, segments.find_centres(profiles))
+    write_parquet(segments.describe_segments(segmented, categories), os.path.join(run, "segments"))
+    return segmented.select("user_id", "segment")
+
+
 # -- reports over the layers ---------------------------------------------------
 
 def layer_counts(bronze: DataFrame, silver: DataFrame, gold: GoldTables) -> DataFrame:

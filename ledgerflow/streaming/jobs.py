@@ -27,6 +27,7 @@ from ledgerflow import schemas
 from ledgerflow.functions.keys import minute_key, minute_of_key
 from ledgerflow.operators import messages as msg
 from ledgerflow.operators.clean import checked_rows, clean_bronze, valid_rows
+from ledgerflow.operators.sessions import payer_sessions
 from ledgerflow.operators.star import build_category_bridge
 from ledgerflow.operators.taxonomy import Taxonomy
 from ledgerflow.plans import common
@@ -81,11 +82,13 @@ def read_update_log(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> D
 # -- landing ------------------------------------------------------------------
 
 def land_topic(messages: DataFrame, out_dir: str, checkpoint: str,
-               available_now: bool = True, every: str | None = None, keep: Sequence[str] = ()) -> StreamingQuery:
+               available_now: bool = True, every: str | None = None, keep: Sequence[str] = (),
+               keep_skipped: bool = False) -> StreamingQuery:
     """Land decodable messages as Bronze Parquet (at most 100 rows per file).
 
     With ``every``, the query keeps running and writes what has arrived after
-    each such time, however little.
+    each such time, however little.  With ``keep_skipped``, the other messages
+    are stored too; each decode status has a folder of its own.
 
     Per batch, landed and skipped counts are published as observed metrics
     (``query.recentProgress[i]['observedMetrics']['decode']``).
@@ -94,14 +97,15 @@ def land_topic(messages: DataFrame, out_dir: str, checkpoint: str,
         "decode",
         F.count(F.when(F.col("status") == msg.OK, 1)).alias("landed"),
         F.count(F.when(F.col("status") != msg.OK, 1)).alias("skipped"))
-    landed = tagged.where(F.col("status") == msg.OK).select(
+    taken, by = (tagged, ["status"]) if keep_skipped else (tagged.where(F.col("status") == msg.OK), [])
+    landed = taken.select(
         *[msg.raw_field(c) for c in schemas.RAW_FIELDS], F.col("_text").alias("raw_value"),
-        "partition", "offset", "timestamp", *keep)
+        "partition", "offset", "timestamp", *keep, *by)
     writer = (landed.writeStream.format("parquet")
                     .option("checkpointLocation", checkpoint)
                     .option("maxRecordsPerFile", BRONZE_FILE_ROWS)
                     .option("path", out_dir))
-    return _run(writer, available_now, every)
+    return _run(writer.partitionBy(*by) if by else writer, available_now, every)
 
 
 def messages_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -228,6 +232,24 @@ def stream_payer_totals(spark: SparkSession, root: str) -> DataFrame:
                        F.sum("amount_value").alias("total_amount")))
 
 
+def payments_log(landed: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the first valid message of each transaction id, as :func:`stream_payer_totals` counts them, for sessions."""
+    valid = valid_rows(landed).withColumn("paid_at", F.col("_date"))
+    return start_update_log(first_seen(valid, ["user_id", "paid_at", "merchant"]), out_dir, checkpoint, available_now)
+
+
+def stream_payer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of each payer's payments from the topic.
+
+    The log of payments can be read while the stream runs, so sessions are
+    known after each batch.
+    """
+    run = new_run_dir(spark, "payer-sessions")
+    log = os.path.join(run, "updates")
+    payments_log(landed_stream(spark, root), log, os.path.join(run, "_checkpoint")).awaitTermination()
+    return payer_sessions(read_update_log(spark, log, ["transaction_id"]))
+
+
 def stream_spend_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Valid rows and amount per minute of transaction time; late rows accepted."""
     valid = valid_rows(landed_stream(spark, root))

@@ -28,7 +28,7 @@ def test_stops_at_any_stage_change_nothing(spark, data_dir, tmp_path, monkeypatc
     topic.where(~late).repartition(3).write.parquet(source)
     messages = lambda files: parquet_stream(spark, source, schemas.TOPIC_MESSAGE, files)
     flow = chain.TopicToWarehouse(spark, tax, str(tmp_path / "run"))
-    landing = jobs.land_topic(messages(1), flow._at("bronze"), flow._at("_checkpoints/bronze"), available_now=False, keep=["topic"])
+    landing = flow.land(messages(1), every="1 second")
     landing.processAllAvailable()
     landing.stop()
     flow.check().awaitTermination()
@@ -41,7 +41,7 @@ def test_stops_at_any_stage_change_nothing(spark, data_dir, tmp_path, monkeypatc
             flow.load().awaitTermination()
     assert flow.warehouse.read("transaction_fact").isEmpty()
     flow.load().awaitTermination()
-    skipped = chain.TopicToWarehouse(spark, tax, str(tmp_path / "run")).run(messages(2))
+    chain.TopicToWarehouse(spark, tax, str(tmp_path / "run")).run(messages(2))
 
     landed = msg.with_status(topic).where("status = 'ok'").select(
         *[msg.raw_field(c) for c in schemas.RAW_FIELDS], F.unix_micros("timestamp").alias("arrival_seq"),
@@ -50,7 +50,7 @@ def test_stops_at_any_stage_change_nothing(spark, data_dir, tmp_path, monkeypatc
     for name, df in want.items():
         got = flow.warehouse.read(name)
         assert rows(got) == rows(df.select(got.columns)), name
-    counts = dict(flow.report(skipped).collect())
+    counts = dict(flow.report().collect())
     assert counts["bronze"] == landed.count() == counts["silver"] + counts["silver_rejects"]
     assert counts["transaction_fact"] == flow.transactions().count() == want.transaction_fact.count()
 
@@ -58,8 +58,8 @@ def test_stops_at_any_stage_change_nothing(spark, data_dir, tmp_path, monkeypatc
 def test_every_message_is_landed_or_skipped(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     flow = chain.TopicToWarehouse(spark, taxonomy(spark, root), jobs.new_run_dir(spark, "chain"))
-    skipped = flow.run(jobs.messages_stream(spark, root))
-    counts = dict(flow.report(skipped).collect())
+    flow.run(jobs.messages_stream(spark, root))
+    counts = dict(flow.report().collect())
     assert counts["bronze"] + counts["skipped"] == read_table(spark, root, "txn_messages").count() and counts["skipped"] > 0
     got = flow.transactions()
     assert got.columns[5:] == ["payment_type", "payment_currency", "payment_method", "country", "categories"]
