@@ -2,9 +2,10 @@
 
 Documents are dealt into shards.  A shard's index lists, for each term, the
 documents that hold it and their impact, in blocks of neighbouring documents,
-and the largest impact of each block.  A query first adds up these maxima: no
-document of a block can score more.  Blocks are opened from the highest bound
-down, and those that can't reach the k-th best score so far are never opened.
+and the largest impact of each block.  A query reads its terms from the one that
+can add most to a score down to a pivot, from where all other terms together
+can't lift a new document to the k-th best score so far.  The other terms are read
+only in blocks whose maxima let a document found before get there.
 
 Inverse document frequencies and the average length are counted over the whole
 corpus, so scores of different shards compare, and the best k of all shards are
@@ -135,10 +136,17 @@ class Shard:
         new_term = np.diff(hashes, prepend=~hashes[:1]) != 0
         self.begin = np.flatnonzero(new_term | (np.diff(block, prepend=-1) != 0))  # of each term's part of a block
         self.size = np.diff([*self.begin, len(hashes)])
-        self.block = block[self.begin]
         self.most = np.maximum.reduceat(self.impact, self.begin) if len(hashes) else self.impact
         self.terms = hashes[new_term]
-        self.parts = np.append(np.searchsorted(self.begin, np.flatnonzero(new_term)), len(self.begin))
+        self.start = np.append(np.flatnonzero(new_term), len(hashes))  # of each term's documents
+        self.top = np.maximum.reduceat(self.impact, self.start[:-1]) if len(hashes) else self.impact
+        self.blocks = -(-len(docs) // BLOCK)
+        self.part_key = (np.cumsum(new_term)[self.begin] - 1) * self.blocks + block[self.begin]  # ascending
+        self.common = {}  # impacts on all documents, of terms that a quarter of them have
+        for term in np.flatnonzero(np.diff(self.start) * 4 >= len(docs)) if len(hashes) else []:
+            own = slice(self.start[term], self.start[term + 1])
+            self.common[int(term)] = np.zeros(len(docs))
+            self.common[int(term)][self.row[own]] = self.impact[own]
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best documents with a score above 0, and their scores; ties go to smaller ids."""
@@ -146,26 +154,52 @@ class Shard:
         hit = np.flatnonzero(self.terms[np.minimum(at, len(self.terms) - 1)] == terms) if len(self.terms) else []
         if not len(hit):
             return np.zeros(0, np.int64), np.zeros(0)
-        first, count = self.parts[at[hit]], self.parts[at[hit] + 1] - self.parts[at[hit]]
-        part, weight = runs(first, count), np.repeat(weights[hit], count)
-        block = self.block[part]
-        bound = np.bincount(block, self.most[part] * weight)
-        order = np.argsort(-bound, kind="stable")
-        scores, least, done, step = np.zeros((len(bound) + 1) * BLOCK), 0.0, 0, 2
-        while done < len(order) and (bound[order[done]] > 0) and bound[order[done]] >= least * (1 - 1e-9):
-            todo = order[done:done + step]
-            open_ = np.zeros(len(bound), bool)
-            open_[todo[bound[todo] >= least * (1 - 1e-9)]] = True
-            pick = open_[block]
-            posting = runs(self.begin[part[pick]], self.size[part[pick]])
-            scores += np.bincount(self.row[posting], self.impact[posting] * np.repeat(weight[pick], self.size[part[pick]]),
-                                  len(scores))
-            done, step = done + step, 4 * step
-            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        some = np.flatnonzero((scores > 0) & (scores >= least * (1 - 1e-9)))
+        term, weight = at[hit], weights[hit]
+        order = np.argsort(-self.top[term] * weight, kind="stable")
+        term, weight = term[order], weight[order]
+        rest = np.append(np.cumsum((self.top[term] * weight)[::-1])[::-1], 0.0)  # what the terms from here on can add
+        scores, read, check = np.zeros(len(self.docs)), 0, len(self.docs)
+        some = None
+        for i, (t, a, b, w) in enumerate(zip(*(x.tolist() for x in (term, self.start[term], self.start[term + 1], weight))), 1):
+            if t in self.common:
+                scores += self.common[t] * w
+            else:
+                scores[self.row[a:b]] += self.impact[a:b] * w
+            read += b - a
+            if read >= check and len(scores) > k:
+                check = read + 4 * len(scores)
+                least = np.partition(scores, -k)[-k] * (1 - 1e-9)
+                if least > rest[i]:  # the pivot: documents without any term so far are out
+                    able = np.flatnonzero(scores + rest[i] >= least)
+                    if len(able) * 8 < self.blocks or i == len(term):
+                        some = self._finish(scores, able, least, term[i:], weight[i:])
+                        break
+        if some is None:
+            least = np.partition(scores, -k)[-k] * (1 - 1e-9) if len(scores) > k else 0.0
+            some = np.flatnonzero((scores > 0) & (scores >= least))
         best = some[np.lexsort((self.docs[some], -np.round(scores[some], 9)))[:k]]
         return self.docs[best], scores[best]
 
+    def _finish(self, scores: np.ndarray, able: np.ndarray, least: float, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Add the remaining terms to the documents that can still reach ``least``; returns these.
+
+        Only their blocks are looked up, and only those opened whose maxima
+        let one of their documents get there.
+        """
+        blocks, own = np.unique(able // BLOCK, return_inverse=True)
+        key = (term[:, None] * self.blocks + blocks).ravel()
+        part = np.minimum(np.searchsorted(self.part_key, key), len(self.part_key) - 1)
+        found = np.flatnonzero(self.part_key[part] == key)
+        part, block, w = part[found], found % len(blocks), weight[found // len(blocks)]
+        bound = np.bincount(block, self.most[part] * w, len(blocks))
+        reach = scores[able] + bound[own] >= least
+        open_ = np.zeros(len(blocks), bool)
+        open_[own[reach]] = True
+        part, w = part[open_[block]], w[open_[block]]
+        posting = runs(self.begin[part], self.size[part])
+        np.add.at(scores, self.row[posting], self.impact[posting] * np.repeat(w, self.size[part]))
+        return able[reach]
+
 
 def top_k(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 10,
           shard_words: int = 3_000_000) -> DataFrame:
