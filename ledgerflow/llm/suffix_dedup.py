@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm import exchange
-from ledgerflow.llm.textarrays import byte_values, covered, distinct, release_memory, runs, span_hash, text_bytes
+from ledgerflow.llm.textarrays import byte_values, covered, distinct, mix, release_memory, runs, span_hash, text_bytes
 
 SEED = 24
 STRETCH = "home int, bucket int, hashes binary, wholes binary, docs binary, sizes binary, text binary"
@@ -49,6 +49,7 @@ def _slice_stretches(data: np.ndarray, bounds: np.ndarray, length: int, a: int)
     """Start, end, minimiser and hash of the stretches whose windows start in the slice at ``a``.
 
     A stretch that crosses into the next slice goes on there as another one.
+    Minimisers have small hashes, so they are mixed again to spread over all buckets.
     """
     low, high = np.maximum(bounds[:-1], a), np.minimum(bounds[1:] - length + 1, a + _SLICE)
     at = runs(low, np.maximum(high - low, 0)) - a
@@ -68,7 +69,7 @@ def _slice_stretches(data: np.ndarray, bounds: np.ndarray, length: int, a: int)
     place = (least[at] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     new = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
     start, end = at[new], at[np.append(new[1:], len(at)) - 1] + length
-    return start + a, end + a, exchange.coarse(hashes[place[new]]), span_hash(values, start, end)
+    return start + a, end + a, exchange.coarse(mix(hashes[place[new]])), span_hash(values, start, end)
 
 
 def remove_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -88,6 +90,14 @@ def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_minimisers_spread_over_all_buckets():
+    text = "".join(random.Random(5).choices("abcdefghij klmnop", k=200_000))  # made-up text
+    home = suffix_dedup._Home(pa.table({"doc": [1, 2], "text": [text, text[::-1]]}), 50)
+    sent = suffix_dedup._stretches(0, home, np.arange(len(home.start)), 20)
+    sizes = [len(x) for x in sent["wholes"].to_pylist()]
+    assert len(sizes) == 20 and max(sizes) < 1.5 * min(sizes)
+
+
 def test_a_copy_of_a_very_long_text_goes_whole(spark):
     text = "".join(random.Random(3).choices("abcdefghij klmnop", k=1_500_000))  # made-up text, over one slice
     docs = spark.createDataFrame([(1, text), (2, "0123456789" * 3 + text)], "doc_id long, text string")
