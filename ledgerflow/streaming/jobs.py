@@ -38,6 +38,7 @@ from ledgerflow.sources.tables import table_path
 from ledgerflow.streaming.sources import parquet_stream
 
 BRONZE_FILE_ROWS = 100
+BATCH_BYTES = 4 << 30  # of landed files
 
 
 def _run(writer, available_now: bool = True, every: str | None = None) -> StreamingQuery:
@@ -123,6 +124,11 @@ def land_stream_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 # -- Silver -------------------------------------------------------------------
 
+def landed_files_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows in batches of some GB, as every batch has a fixed cost however little it holds."""
+    return parquet_stream(spark, table_path(root, "bronze_txn"), schemas.BRONZE_TXN, max_bytes_per_trigger=BATCH_BYTES)
+
+
 def check_stream(bronze_stream: DataFrame, out_dir: str, checkpoint: str,
                  available_now: bool = True, every: str | None = None) -> StreamingQuery:
     """Type landed rows into Silver Parquet; those that fail validation are kept with the rule they fail."""
@@ -163,8 +169,7 @@ def _upserted(spark: SparkSession, root: str) -> IncrementalWarehouse:
     warehouse = IncrementalWarehouse(spark, os.path.join(run, "warehouse"),
                                      {"transaction_fact": table_path(root, "fact_prior"),
                                       "dim_user": table_path(root, "user_prior")})
-    source = parquet_stream(spark, table_path(root, "bronze_txn"), schemas.BRONZE_TXN, 1)
-    gold_upsert_stream(source, common.taxonomy(spark, root), warehouse,
+    gold_upsert_stream(landed_files_stream(spark, root), common.taxonomy(spark, root), warehouse,
                        os.path.join(run, "_checkpoint")).awaitTermination()
     return warehouse
 

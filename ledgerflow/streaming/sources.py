@@ -26,15 +26,18 @@ def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
-                   ) -> DataFrame:
+                   max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path``.
 
     ``path`` may name a folder or a single file (``<root>/<table>.parquet``);
     a file is streamed by watching its folder with a filter on its name.
+    Batches can be limited by their files or by their size, not by both.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if path.endswith(".parquet") and not is_folder(spark, path):
         folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)

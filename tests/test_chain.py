@@ -86,3 +86,13 @@ def test_missing_links_are_told(spark, data_dir, tmp_path):
     expected = spark.createDataFrame([(ids[0], 1), (ids[0], 2), (ids[1], 3), ("none", 1)], "transaction_id string, category_id long")
     got = {r[0]: r[1:] for r in jobs.bridge_completeness(house, expected).collect()}
     assert got == {ids[0]: (2, 1, False), ids[1]: (1, 0, True)}
+
+
+def test_small_landed_files_share_a_batch(spark, data_dir, tmp_path, monkeypatch):
+    odd, root = os.path.join(data_dir, "odd"), str(tmp_path / "lake")
+    for name in ("bronze_txn", "fact_prior", "user_prior", "spend_taxonomy"):
+        read_table(spark, odd, name).repartition(5).write.parquet(table_path(root, name))
+    monkeypatch.setattr(jobs, "new_run_dir", lambda spark, label: str(tmp_path / label))
+    assert len(jobs._upserted(spark, root).store.parts("checked")) == 1
+    for run in ("gold-stream",):
+        assert [p.name for p in (tmp_path / run / "_checkpoint" / "commits").glob("[0-9]*")] == ["0"], run
