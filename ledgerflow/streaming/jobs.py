@@ -148,8 +148,8 @@ def clean_stream(bronze_stream: DataFrame, out_dir: str, checkpoint: str,
 def stream_silver_clean(spark: SparkSession, root: str) -> DataFrame:
     """Validate landed Bronze files into Silver as they arrive, restartable."""
     run = new_run_dir(spark, "silver-stream")
-    source = parquet_stream(spark, table_path(root, "bronze_txn"), schemas.BRONZE_TXN, 1)
-    clean_stream(source, os.path.join(run, "silver"), os.path.join(run, "_checkpoint")).awaitTermination()
+    clean_stream(landed_files_stream(spark, root), os.path.join(run, "silver"),
+                 os.path.join(run, "_checkpoint")).awaitTermination()
     return spark.read.schema(schemas.SILVER_TXN).parquet(os.path.join(run, "silver"))
 
 

@@ -94,5 +94,6 @@ def test_small_landed_files_share_a_batch(spark, data_dir, tmp_path, monkeypatch
         read_table(spark, odd, name).repartition(5).write.parquet(table_path(root, name))
     monkeypatch.setattr(jobs, "new_run_dir", lambda spark, label: str(tmp_path / label))
     assert len(jobs._upserted(spark, root).store.parts("checked")) == 1
-    for run in ("gold-stream",):
+    assert rows(jobs.stream_silver_clean(spark, root)) == rows(silver(spark, root).select(*schemas.SILVER_TXN.fieldNames()))
+    for run in ("gold-stream", "silver-stream"):
         assert [p.name for p in (tmp_path / run / "_checkpoint" / "commits").glob("[0-9]*")] == ["0"], run
