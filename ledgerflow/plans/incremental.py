@@ -195,7 +195,12 @@ class IncrementalWarehouse:
 
         Only loads that brought some of them are built again, from their stored
         rows.  The ledger keeps its marks, so later loads leave the files out.
+        The list of files is stored first: Spark then knows how short it is and
+        sends it to the rows, instead of moving all rows to it.
         """
+        listed = write_parquet(files.select("file_path").distinct(), self.store.new_part("withdrawn_files", "listed"))
+        files = self.spark.read.schema("file_path string").parquet(listed)
+
         def rest(checked: DataFrame) -> DataFrame | None:
             found = not checked.join(files, "file_path", "left_semi").isEmpty()
             return checked.join(files, "file_path", "left_anti") if found else None

@@ -89,6 +89,30 @@ def test_withdrawn_files_leave_no_trace(spark, lake, tmp_path):
     assert store.checked().where(gone).isEmpty()
 
 
+def test_a_withdrawal_moves_no_stored_rows(spark, lake, tmp_path, monkeypatch):
+    _, bronze, tax = lake
+    store, plans = incremental.IncrementalWarehouse(spark, str(tmp_path / "w")), []
+    store.load(clean_bronze(bronze), tax, "a")
+    large = str(tmp_path / "large")  # far more landed rows than a join would send to all tasks
+    bronze.select("file_path", F.explode(F.sequence(F.lit(1), F.lit(20))).alias("n"), F.uuid().alias("u")).write.parquet(large)
+    files = spark.read.parquet(large).where(F.xxhash64("file_path") % 3 == 0).select("file_path").distinct()
+    write = incremental.write_parquet
+
+    def kept(df, path, *rest):
+        if "checked" in path:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, path, *rest)
+
+    monkeypatch.setattr(incremental, "write_parquet", kept)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        store.withdraw(files)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
 def test_relabelling_equals_a_build_with_the_new_taxonomy(spark, lake, tmp_path):
     root, bronze, tax = lake
     old = Taxonomy(tuple(c for c in tax.categories if c.ordinal % 2))
