@@ -163,6 +163,19 @@ def test_search_equals_scoring_everything(frame):
         want += [(q, i + 1, d) for i, (_, d) in enumerate(best)]
     got = search.top_k(docs, docs.where("doc_id % 10 = 0"), k=5, shard_words=900).collect()
     assert sorted((r.query_id, r["rank"], r.doc_id) for r in got) == sorted(want)
+    blocks = search.top_k(docs, docs.where("doc_id % 10 = 0"), k=5, shard_words=300, query_bytes=2_000).collect()
+    assert sorted((r.query_id, r["rank"], r.doc_id) for r in blocks) == sorted(want)
+
+
+def test_queries_are_sent_no_more_often_for_a_larger_corpus(spark):
+    sent = []
+    for copies in (1, 8):
+        docs = spark.range(40 * copies).selectExpr("id as doc_id", "concat('made up text ', id % 40) as text")
+        found = search.top_k(docs, docs.where("doc_id < 40"), k=1, shard_words=8)
+        tasks = found.sparkSession.sparkContext.defaultParallelism * 2
+        sent.append(search._grid(160 * copies, 1_000, tasks, 8, 1 << 20)[0])
+        assert {(r.query_id, r.doc_id) for r in found.collect()} == {(i, i) for i in range(40)}
+    assert sent[0] == sent[1] == tasks
 
 
 def test_search_finds_documents_without_an_id(spark):
