@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,25 @@ def test_damaged_files_wait_for_their_repair(spark, lake, tmp_path):
     same_tables(store, clean_bronze(some), tax)
 
 
+def test_many_small_files_take_few_tasks(spark, lake, tmp_path):
+    _, bronze, tax = lake
+    some = bronze.orderBy("arrival_seq").limit(150).toArrow().drop_columns("file_path")
+    for i in range(151):  # the last one holds no row
+        (tmp_path / "landed" / f"file_path=f{i}").mkdir(parents=True)
+        pq.write_table(some.slice(i, 1), tmp_path / "landed" / f"file_path=f{i}" / "rows.parquet")
+    store, context = incremental.IncrementalWarehouse(spark, str(tmp_path / "w")), spark.sparkContext
+    context.setJobGroup("small files", "")
+    try:
+        told = maintenance.load_landed_files(spark, str(tmp_path / "landed"), tax, store).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {tuple(r) for r in told} == {(f"f{i}", "loaded") for i in range(151)}
+    assert store.checked().select("file_path").distinct().count() == 150 and store.ledger().count() == 302
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("small files") for s in tracker.getJobInfo(j).stageIds]
+    assert 1 < max(s.numTasks for s in stages if s) <= 4 * context.defaultParallelism
+
+
 def test_compacted_files_hold_the_same_rows_or_stay_unused(spark, lake, tmp_path, monkeypatch):
     _, bronze, _ = lake
     store = TableSet(spark, str(tmp_path / "b"))
