@@ -23,7 +23,7 @@ from ledgerflow.operators.taxonomy import Taxonomy
 from ledgerflow.plans import common
 from ledgerflow.plans.incremental import IncrementalWarehouse
 from ledgerflow.session import new_run_dir
-from ledgerflow.sources.tables import file_system
+from ledgerflow.sources.tables import file_system, grouped_listing
 from ledgerflow.streaming import jobs
 from ledgerflow.streaming.sources import parquet_stream
 
@@ -70,9 +70,10 @@ class TopicToWarehouse:
 
     def run(self, messages: DataFrame) -> None:
         """Take everything that is there through all stages."""
-        self.land(messages).awaitTermination()
-        for stage in (self.check, self.load):
-            stage().awaitTermination()
+        with grouped_listing(self.spark):  # landed files are many and small
+            self.land(messages).awaitTermination()
+            for stage in (self.check, self.load):
+                stage().awaitTermination()
 
     def taken(self) -> DataFrame:
         """Every message taken from the topic so far, with its decode status."""
