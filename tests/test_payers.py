@@ -13,10 +13,12 @@ from ledgerflow.operators import messages as msg
 from ledgerflow.operators import segments, star
 from ledgerflow.operators.clean import clean_bronze, silver_rejects
 from ledgerflow.operators.sessions import payer_sessions
+from ledgerflow.operators.taxonomy import Taxonomy
 from ledgerflow.plans import warehouse
-from ledgerflow.schemas import RAW_FIELDS
+from ledgerflow.schemas import RAW_FIELDS, TOPIC_MESSAGE
 from ledgerflow.sources.tables import read_table
-from ledgerflow.streaming import chain
+from ledgerflow.streaming import chain, jobs
+from ledgerflow.streaming.sources import parquet_stream
 
 
 def sessions_of(payments):
@@ -116,3 +118,19 @@ def test_every_message_is_traced(spark, data_dir):
     assert len(got) == topic.count() and {r["file_path"]: (r["layer"], r["reason"]) for r in got} == want
     assert {r["file_path"]: r["origin"] for r in got if r["stored_topic"] is not None} == repeats
     assert {layer for layer, _ in want.values()} == {"topic", "bronze", "silver", "gold"}
+
+
+def test_landed_messages_are_listed_in_few_tasks(spark, tmp_path, monkeypatch):
+    value = F.format_string('{"transaction_id": "t%d"}', "id").cast("binary")  # messages made up for the test
+    made = spark.range(7000).select(F.lit(None).cast("binary").alias("key"), value.alias("value"), F.lit("t").alias("topic"),
+                                    F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"))
+    made.write.parquet(str(tmp_path / "topic"))
+    started, check = [], jobs.check_stream
+    monkeypatch.setattr(jobs, "check_stream", lambda *given, **named: started.append(check(*given, **named)) or started[-1])
+    all_stages = chain.TopicToWarehouse(spark, Taxonomy(()), str(tmp_path / "w"))
+    all_stages.run(parquet_stream(spark, str(tmp_path / "topic"), TOPIC_MESSAGE))
+    assert all_stages.taken().count() == all_stages.warehouse.checked().count() == 7000
+    assert len([*(tmp_path / "w" / "bronze").rglob("*.parquet")]) >= 70
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(started[0].runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert 1 < max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
