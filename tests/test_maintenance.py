@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -147,16 +148,16 @@ def test_damaged_files_wait_for_their_repair(spark, lake, tmp_path):
     same_tables(store, clean_bronze(some), tax)
 
 
-def test_many_small_files_take_few_tasks(spark, lake, tmp_path):
-    _, bronze, tax = lake
-    some = bronze.orderBy("arrival_seq").limit(150).toArrow().drop_columns("file_path")
+def test_many_small_files_take_few_tasks(spark, tmp_path):
+    made = {c: [f"{c} {i}" for i in range(150)] for c in [*schemas.RAW_FIELDS, *schemas.EXTRA_FIELDS]}
+    some = pa.table({"arrival_seq": range(150), **made})
     for i in range(151):  # the last one holds no row
         (tmp_path / "landed" / f"file_path=f{i}").mkdir(parents=True)
         pq.write_table(some.slice(i, 1), tmp_path / "landed" / f"file_path=f{i}" / "rows.parquet")
     store, context = incremental.IncrementalWarehouse(spark, str(tmp_path / "w")), spark.sparkContext
     context.setJobGroup("small files", "")
     try:
-        told = maintenance.load_landed_files(spark, str(tmp_path / "landed"), tax, store).collect()
+        told = maintenance.load_landed_files(spark, str(tmp_path / "landed"), Taxonomy(()), store).collect()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert {tuple(r) for r in told} == {(f"f{i}", "loaded") for i in range(151)}
