@@ -53,6 +53,11 @@ def raw_field(name: str) -> Column:
     return F.try_variant_get(F.col("_json"), f"$[0].{name}", "string").alias(name)
 
 
+def raw_fields() -> Column:
+    """All raw fields as one struct; where all are needed, this is faster than :func:`raw_field` for each."""
+    return F.try_variant_get(F.col("_json"), "$[0]", f"struct<{','.join(f'{c}:string' for c in RAW_FIELDS)}>")
+
+
 def landed_rows(messages: DataFrame) -> DataFrame:
     """Bronze rows of the messages that decode to a JSON object."""
     decoded = with_status(messages).where(F.col("status") == OK)

@@ -23,7 +23,7 @@ from ledgerflow.operators.taxonomy import Taxonomy
 from ledgerflow.plans import common
 from ledgerflow.plans.incremental import IncrementalWarehouse
 from ledgerflow.session import new_run_dir
-from ledgerflow.sources.tables import file_system, grouped_listing
+from ledgerflow.sources.tables import VERIFIED, file_system, grouped_listing
 from ledgerflow.streaming import jobs
 from ledgerflow.streaming.sources import parquet_stream
 
@@ -77,7 +77,7 @@ class TopicToWarehouse:
 
     def taken(self) -> DataFrame:
         """Every message taken from the topic so far, with its decode status."""
-        return self.spark.read.schema(BRONZE).parquet(self._at("bronze"))
+        return self.spark.read.schema(BRONZE).options(**VERIFIED).parquet(self._at("bronze"))
 
     def start(self, messages: DataFrame, every: str = "30 seconds") -> list[StreamingQuery]:
         """Keep all stages running; each writes what has arrived after every such time, however little."""

@@ -34,7 +34,7 @@ from ledgerflow.plans import common
 from ledgerflow.plans.incremental import IncrementalWarehouse
 from ledgerflow.plans.topic import as_utc_instant
 from ledgerflow.session import new_run_dir
-from ledgerflow.sources.tables import table_path
+from ledgerflow.sources.tables import VERIFIED, no_side_files, table_path
 from ledgerflow.streaming.sources import parquet_stream
 
 BRONZE_FILE_ROWS = 100
@@ -99,14 +99,14 @@ def land_topic(messages: DataFrame, out_dir: str, checkpoint: str,
         F.count(F.when(F.col("status") == msg.OK, 1)).alias("landed"),
         F.count(F.when(F.col("status") != msg.OK, 1)).alias("skipped"))
     taken, by = (tagged, ["status"]) if keep_skipped else (tagged.where(F.col("status") == msg.OK), [])
-    landed = taken.select(
-        *[msg.raw_field(c) for c in schemas.RAW_FIELDS], F.col("_text").alias("raw_value"),
-        "partition", "offset", "timestamp", *keep, *by)
+    landed = taken.withColumn("_fields", msg.raw_fields()).select(
+        "_fields.*", F.col("_text").alias("raw_value"), "partition", "offset", "timestamp", *keep, *by)
     writer = (landed.writeStream.format("parquet")
                     .option("checkpointLocation", checkpoint)
                     .option("maxRecordsPerFile", BRONZE_FILE_ROWS)
                     .option("path", out_dir))
-    return _run(writer.partitionBy(*by) if by else writer, available_now, every)
+    with no_side_files(messages.sparkSession):
+        return _run(writer.partitionBy(*by) if by else writer, available_now, every)
 
 
 def messages_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -119,7 +119,7 @@ def land_stream_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     q = land_topic(messages_stream(spark, root), os.path.join(run, "bronze"),
                    os.path.join(run, "_checkpoint"))
     q.awaitTermination()
-    return spark.read.schema(schemas.LANDED_MESSAGE).parquet(os.path.join(run, "bronze"))
+    return spark.read.schema(schemas.LANDED_MESSAGE).options(**VERIFIED).parquet(os.path.join(run, "bronze"))
 
 
 # -- Silver -------------------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import schemas
-from ledgerflow.sources.tables import is_folder
+from ledgerflow.sources.tables import VERIFIED, is_folder
 
 
 def topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -33,7 +33,7 @@ def parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger
     a file is streamed by watching its folder with a filter on its name.
     Batches can be limited by their files or by their size, not by both.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**VERIFIED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if max_bytes_per_trigger:

@@ -134,3 +134,24 @@ def test_landed_messages_are_listed_in_few_tasks(spark, tmp_path, monkeypatch):
     tracker = spark.sparkContext.statusTracker()
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(started[0].runId)) for s in tracker.getJobInfo(j).stageIds]
     assert 1 < max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_landed_files_keep_their_checksums_inside(spark, tmp_path):
+    """Landing writes one file for each 100 messages, with nothing beside it, and damage to one is noticed."""
+    value = F.format_string('{"transaction_id": "t%d"}', "id").cast("binary")  # messages made up for the test
+    made = spark.range(700).select(F.lit(None).cast("binary").alias("key"), value.alias("value"), F.lit("t").alias("topic"),
+                                   F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"))
+    made.coalesce(1).write.parquet(str(tmp_path / "topic"))
+    flow = chain.TopicToWarehouse(spark, Taxonomy(()), str(tmp_path / "w"))
+    flow.land(parquet_stream(spark, str(tmp_path / "topic"), TOPIC_MESSAGE)).awaitTermination()
+    folder = tmp_path / "w" / "bronze" / "status=ok"
+    files = sorted(folder.iterdir())
+    assert len(files) == 7 and all(f.suffix == ".parquet" for f in files)
+    ids = flow.taken().select("transaction_id")
+    assert sorted(r[0] for r in ids.collect()) == sorted(f"t{i}" for i in range(700))
+    content = bytearray(files[0].read_bytes())
+    at = content.index(b'{"transaction_id"')
+    content[at + 5] ^= 1  # damaged on purpose
+    files[0].write_bytes(content)
+    with pytest.raises(Exception, match="(?i)crc|checksum"):
+        flow.taken().select("raw_value").collect()
